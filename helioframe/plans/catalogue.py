@@ -174,3 +174,86 @@ def cross_match_report_hek(spark: SparkSession, root: str, window_min: float = 5
                       F.col("m.row_no").alias("row_no"), F.col("m.hek_time").alias("hek_time"),
                       F.col("m.hek_class").alias("hek_class"),
                       (offset / F.lit(1_000_000)).cast("long").alias("offset_seconds"))
+
+
+# Reference SQL (DuckDB) over views named after the raw tables. The fragments below are common
+# table expressions that the statements compose.
+
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NWS = _WS.replace("[", "[^", 1)
+_INT = r"[+-]?[0-9](_?[0-9])*"
+
+REPORT_EVENTS_CTE = rf"""
+rl_files AS (
+  SELECT file_path, line_no, line,
+         regexp_extract(regexp_extract(file_path, '[^/]*$'), '([0-9]{{4}})', 1) AS ytxt
+  FROM report_lines
+  WHERE suffix(file_path, '.txt')
+    AND NOT (contains(lower(file_path), 'input-ytd') OR contains(lower(file_path), 'seldads')
+             OR contains(lower(file_path), 'modified'))
+),
+rl_tok AS (
+  SELECT file_path, line_no, CAST(ytxt AS INTEGER) AS y,
+         regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS s,
+         regexp_extract_all(line, '{_NWS}+') AS t
+  FROM rl_files WHERE ytxt <> ''
+),
+rl_parts AS (
+  SELECT *, t[1] AS t0, t[2] AS t1, t[4] AS t3 FROM rl_tok
+  WHERE regexp_matches(s, '^[1-9]') AND len(t) >= 6
+),
+rl_day AS (
+  SELECT *,
+    CASE WHEN length(t0) >= 7 THEN
+           CASE WHEN regexp_full_match(substr(t0, 6, 2), '{_INT}')
+                 AND regexp_full_match(substr(t0, 8, 3), '{_INT}')
+                THEN CAST(replace(substr(t0, 8, 3), '_', '') AS BIGINT) END
+         WHEN regexp_full_match(t0, '{_INT}') AND regexp_full_match(t1, '{_INT}')
+           THEN CAST(replace(t1, '_', '') AS BIGINT) END AS d,
+    CASE WHEN regexp_full_match(substr(t3, 1, 2), '{_INT}')
+         THEN CAST(replace(substr(t3, 1, 2), '_', '') AS BIGINT) END AS hh,
+    CASE WHEN regexp_full_match(substr(t3, 3, 2), '{_INT}')
+         THEN CAST(replace(substr(t3, 3, 2), '_', '') AS BIGINT) END AS mi,
+    list_filter(t[5:], lambda x: regexp_full_match(x, '[ABCMX][0-9]*\.?[0-9]*'))[1] AS cls
+  FROM rl_parts
+),
+report_events AS (
+  SELECT file_path, line_no,
+         CAST(make_date(y, 1, 1) + CAST(d - 1 AS INTEGER) AS TIMESTAMP)
+           + to_minutes(CAST(hh * 60 + mi AS BIGINT)) AS datetime,
+         cls AS class
+  FROM rl_day
+  WHERE y >= 1 AND d IS NOT NULL AND abs(d) < 3000000 AND hh BETWEEN 0 AND 23
+    AND mi BETWEEN 0 AND 59 AND cls IS NOT NULL
+)"""
+
+SERVICE_EVENTS_CTE = r"""
+service_events AS (
+  SELECT row_no, strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') AS datetime, fl_goescls AS class
+  FROM hek_events
+  WHERE event_type = 'FL' AND fl_goescls IS NOT NULL AND fl_goescls >= 'A0.1'
+    AND regexp_full_match(event_peaktime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') >= TIMESTAMP '2018-01-01 00:00:00'
+    AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') < CAST(current_date AS TIMESTAMP)
+)"""
+
+COMBINED_CATALOGUE_CTE = r"""
+ranked_events AS (
+  SELECT datetime, class, 1 AS source, file_path, line_no AS seq FROM report_events
+  UNION ALL
+  SELECT datetime, class, 2 AS source, NULL AS file_path, row_no AS seq FROM service_events
+),
+catalogue AS (
+  SELECT datetime, class FROM ranked_events
+  QUALIFY row_number() OVER (
+    PARTITION BY datetime
+    ORDER BY CASE substr(class, 1, 1) WHEN 'X' THEN 4 WHEN 'M' THEN 3 WHEN 'C' THEN 2
+                                      WHEN 'B' THEN 1 WHEN 'A' THEN 1 ELSE 0 END DESC,
+             source, file_path, seq) = 1
+)"""
+
+SCAN_NOAA_REPORTS_SQL = ("WITH" + REPORT_EVENTS_CTE
+                         + "\nSELECT file_path, line_no, datetime, class FROM report_events")
+SCAN_HEK_CSV_SQL = "WITH" + SERVICE_EVENTS_CTE + "\nSELECT row_no, datetime, class FROM service_events"
+COMBINED_CATALOGUE_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + ","
+                          + COMBINED_CATALOGUE_CTE + "\nSELECT datetime, class FROM catalogue")

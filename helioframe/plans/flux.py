@@ -276,3 +276,82 @@ def file_overlap_report(spark: SparkSession, root: str) -> DataFrame:
                       F.greatest("lo_a", "lo_b").alias("overlap_start"),
                       F.least("hi_a", "hi_b").alias("overlap_end"),
                       F.coalesce("shared_times", F.lit(0)).cast("long").alias("shared_times"))
+
+
+# Reference SQL (DuckDB) over views named after the raw tables; the fragments are common table
+# expressions that the statements compose.
+
+MEASURE_CTE = r"""
+measures AS (
+  SELECT file_path,
+         CASE WHEN list_contains(variables, 'xrsb_flux') THEN 'xrsb_flux'
+              WHEN list_contains(variables, 'xrsb') THEN 'xrsb'
+              WHEN list_contains(variables, 'flux') THEN 'flux' END AS measure
+  FROM archive_files WHERE suffix(file_path, '.nc')
+),
+valued AS (
+  SELECT s.file_path, s.row_no, s.time, s.platform,
+         CASE WHEN isnan(v) THEN NULL ELSE v END AS flux
+  FROM (SELECT s.*, m.measure,
+               CAST(CASE m.measure WHEN 'xrsb_flux' THEN s.xrsb_flux WHEN 'xrsb' THEN s.xrsb
+                                   ELSE s.flux END AS DOUBLE) AS v
+        FROM flux_samples s JOIN measures m USING (file_path)
+        WHERE m.measure IS NOT NULL) s
+)"""
+
+FIRST_PER_TIME_CTE = r"""
+firsts AS (
+  SELECT time, flux, file_path, row_no FROM valued
+  QUALIFY row_number() OVER (PARTITION BY time ORDER BY file_path, row_no) = 1
+),
+bins AS (
+  SELECT date_trunc('minute', time) AS bin, avg(flux) AS flux, count(*) AS n_samples
+  FROM firsts GROUP BY 1
+),
+grid AS (
+  SELECT unnest(generate_series(min(bin), max(bin), INTERVAL 1 MINUTE)) AS bin FROM bins
+),
+dense AS (
+  SELECT g.bin, b.flux, coalesce(b.n_samples, 0) AS n_samples
+  FROM grid g LEFT JOIN bins b USING (bin)
+),
+anchored AS (
+  SELECT bin, flux, n_samples,
+    last_value(CASE WHEN flux IS NOT NULL THEN bin END IGNORE NULLS)
+      OVER (ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a_t,
+    last_value(flux IGNORE NULLS)
+      OVER (ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a_v,
+    first_value(CASE WHEN flux IS NOT NULL THEN bin END IGNORE NULLS)
+      OVER (ORDER BY bin ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b_t,
+    first_value(flux IGNORE NULLS)
+      OVER (ORDER BY bin ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b_v
+  FROM dense
+),
+interpolated AS (
+  SELECT bin, n_samples, flux AS raw,
+    CASE
+      WHEN flux IS NOT NULL THEN flux
+      WHEN a_t IS NOT NULL AND b_t IS NOT NULL
+           AND (date_diff('minute', a_t, bin) <= 5 OR date_diff('minute', bin, b_t) <= 5)
+        THEN a_v + (b_v - a_v) * date_diff('minute', a_t, bin) / date_diff('minute', a_t, b_t)
+      WHEN a_t IS NULL AND b_t IS NOT NULL AND date_diff('minute', bin, b_t) <= 5 THEN b_v
+      WHEN b_t IS NULL AND a_t IS NOT NULL AND date_diff('minute', a_t, bin) <= 5 THEN a_v
+    END AS flux
+  FROM anchored
+)"""
+
+RESOLVE_MEASURE_SQL = "WITH" + MEASURE_CTE + "\nSELECT file_path, measure FROM measures"
+DEDUP_KEEP_FIRST_SQL = ("WITH" + MEASURE_CTE + "," + FIRST_PER_TIME_CTE
+                        + "\nSELECT time, flux, file_path, row_no FROM firsts")
+RESAMPLE_MEAN_SQL = ("WITH" + MEASURE_CTE + "," + FIRST_PER_TIME_CTE
+                     + "\nSELECT bin AS time, flux, n_samples FROM dense")
+INTERPOLATE_GAPS_SQL = ("WITH" + MEASURE_CTE + "," + FIRST_PER_TIME_CTE
+                        + "\nSELECT bin AS time, flux, (raw IS NULL AND flux IS NOT NULL) AS filled"
+                        " FROM interpolated")
+CLEAN_FLUX_CTE = r"""
+clean_flux AS (
+  SELECT bin AS time, log10(greatest(flux, 1e-10)) AS flux_log
+  FROM interpolated WHERE flux IS NOT NULL
+)"""
+CLEAN_FLUX_SQL = ("WITH" + MEASURE_CTE + "," + FIRST_PER_TIME_CTE + "," + CLEAN_FLUX_CTE
+                  + "\nSELECT time, flux_log FROM clean_flux")

@@ -11,8 +11,10 @@ from ..functions.time import US_PER_MINUTE, from_micros, month_start, to_micros,
 from ..operators.buckets import DEFAULT_BUCKET_US, bucket_expr
 from ..operators.labels import align_events as _align, forward_max
 from ..operators.rolling import DEFAULT_WINDOWS_MIN, feature_columns, rolling_features as _rolling
-from .catalogue import combine_catalogues
-from .flux import clean_flux, clean_flux_by_platform
+from .catalogue import (COMBINED_CATALOGUE_CTE, REPORT_EVENTS_CTE, SERVICE_EVENTS_CTE,
+                        combine_catalogues)
+from .flux import (CLEAN_FLUX_CTE, FIRST_PER_TIME_CTE, MEASURE_CTE, clean_flux,
+                   clean_flux_by_platform)
 
 TRAINING_COLUMNS = ["time", "flux_log", *feature_columns()]
 LABEL_HORIZON_MIN = 60
@@ -162,3 +164,53 @@ def export_training_table_partitioned(spark: SparkSession, root: str,
         return rows
     write_parquet(rows, target, partition_by=("year", "month"))
     return spark.read.parquet(target).select(*rows.columns)
+
+
+# Reference SQL (DuckDB): the flux and catalogue fragments followed by the training stage.
+
+
+def _frame(minutes: int) -> str:
+    return (f"OVER (ORDER BY time RANGE BETWEEN INTERVAL ({minutes * 60_000_000 - 1}) "
+            "MICROSECOND PRECEDING AND CURRENT ROW)")
+
+
+_FEATURES = ",\n".join(
+    f"    avg(flux_log) {_frame(w)} AS flux_log_mean_{w}min,\n"
+    f"    stddev_samp(flux_log) {_frame(w)} AS flux_log_std_{w}min"
+    for w in DEFAULT_WINDOWS_MIN)
+
+TRAINING_CTE = f"""
+rolled AS (
+  SELECT time, flux_log,
+{_FEATURES}
+  FROM clean_flux
+),
+kept AS (
+  SELECT * FROM rolled WHERE flux_log_std_15min IS NOT NULL
+),
+aligned AS (
+  SELECT k.*,
+    CASE WHEN c.datetime IS NOT NULL
+              AND (lag(k.time) OVER (ORDER BY k.time) IS NULL
+                   OR c.datetime >= lag(k.time) OVER (ORDER BY k.time))
+         THEN CASE substr(c.class, 1, 1) WHEN 'X' THEN 4 WHEN 'M' THEN 3 WHEN 'C' THEN 2
+                                         WHEN 'B' THEN 1 WHEN 'A' THEN 1 ELSE 0 END
+         ELSE 0 END AS aligned
+  FROM kept k ASOF LEFT JOIN catalogue c ON k.time >= c.datetime
+),
+labelled AS (
+  SELECT *, max(aligned) OVER (ORDER BY time RANGE BETWEEN CURRENT ROW AND
+                               INTERVAL ({LABEL_HORIZON_MIN * 60_000_000 - 1}) MICROSECOND FOLLOWING)
+            AS label
+  FROM aligned
+)"""
+
+_ALL_CTES = ("WITH" + MEASURE_CTE + "," + FIRST_PER_TIME_CTE + "," + CLEAN_FLUX_CTE + ","
+             + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + "," + COMBINED_CATALOGUE_CTE + ","
+             + TRAINING_CTE)
+
+ROLLING_FEATURES_SQL = _ALL_CTES + "\nSELECT * FROM rolled"
+ALIGN_EVENTS_SQL = _ALL_CTES + "\nSELECT time, aligned FROM aligned"
+FORWARD_MAX_LABEL_SQL = _ALL_CTES + "\nSELECT time, label FROM labelled"
+FEATURES_LABELS_SQL = (_ALL_CTES + "\nSELECT time, flux_log, "
+                       + ", ".join(feature_columns()) + ", label FROM labelled")
