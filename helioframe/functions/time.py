@@ -1,9 +1,9 @@
 """Time arithmetic on zone-less timestamps.
 
 All times are ``timestamp_ntz``. Arithmetic goes through integer microseconds since
-1970-01-01 00:00:00 using ``timestampdiff``/``timestampadd``, which do not depend on the
-session time zone (a cast to a zoned timestamp would shift times across daylight-saving
-changes).
+1970-01-01 00:00:00. The conversion subtracts the epoch (a zone-less interval) and reads the
+interval as seconds; ``timestampdiff`` and casts to zoned timestamps are avoided because they
+pass through the session time zone and shift wall-clock times inside daylight-saving gaps.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def _col(c: Column | str) -> Column:
 
 def to_micros(ts: Column | str) -> Column:
     """Microseconds since the epoch of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+    seconds = (_col(ts) - _epoch()).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
 def from_micros(us: Column | str) -> Column:

@@ -12,6 +12,7 @@ from ..functions.time import (US_PER_DAY, US_PER_HOUR, US_PER_MINUTE, floor_micr
 from ..operators.buckets import DEFAULT_BUCKET_US
 from ..operators.series import (GAP_LIMIT, dedup_keep_first as _dedup, dense_grid, fill_gaps,
                                 log_series, minute_bins)
+from ..session import materialize
 from ..sources import sensors
 from ..sources.tables import read_table
 
@@ -29,7 +30,7 @@ def valued_samples(samples: DataFrame, archive_files: DataFrame) -> DataFrame:
 def clean_series(samples: DataFrame, archive_files: DataFrame, keys: Sequence[str] = (),
                  limit: int = GAP_LIMIT, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """``keys..., time, flux_log``: deduped, one-minute means, short gaps filled, log10."""
-    bins = minute_bins(valued_samples(samples, archive_files), keys)
+    bins = materialize(minute_bins(valued_samples(samples, archive_files), keys))
     filled = fill_gaps(bins, keys, limit=limit, bucket_us=bucket_us)
     return log_series(filled, keys).filter(F.col("flux_log").isNotNull())
 
@@ -62,7 +63,7 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 def _grid_bins(spark: SparkSession, root: str) -> DataFrame:
     samples, archive = flux_inputs(spark, root)
-    return minute_bins(valued_samples(samples, archive))
+    return materialize(minute_bins(valued_samples(samples, archive)))
 
 
 def resample_mean(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import US_PER_MINUTE, from_micros, month_start, to_micros, whole_seconds_between
 from ..operators.buckets import DEFAULT_BUCKET_US, bucket_expr
+from ..session import materialize
 from ..operators.labels import align_events as _align, forward_max
 from ..operators.rolling import DEFAULT_WINDOWS_MIN, feature_columns, rolling_features as _rolling
 from .catalogue import (COMBINED_CATALOGUE_CTE, REPORT_EVENTS_CTE, SERVICE_EVENTS_CTE,
@@ -32,8 +33,9 @@ def build_training_table(series: DataFrame, catalogue: DataFrame, keys: Sequence
                          bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Features of the kept rows plus ``label``: the strongest aligned rank ahead."""
     keys = list(keys)
-    kept = kept_rows(series, keys)
-    aligned = _align(kept, catalogue, keys=keys, bucket_us=bucket_us).drop("aligned_from")
+    kept = materialize(kept_rows(series, keys))
+    aligned = _align(kept, materialize(catalogue), keys=keys,
+                     bucket_us=bucket_us).drop("aligned_from")
     labelled = forward_max(aligned, "aligned", [horizon_min], ["label"], keys=keys,
                            bucket_us=bucket_us)
     return labelled.select(*keys, *TRAINING_COLUMNS, "label")
@@ -44,8 +46,8 @@ def rolling_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timeline_aligned(spark: SparkSession, root: str) -> DataFrame:
-    kept = kept_rows(clean_flux(spark, root)).select("time")
-    return _align(kept, combine_catalogues(spark, root))
+    kept = materialize(kept_rows(clean_flux(spark, root)).select("time"))
+    return _align(kept, materialize(combine_catalogues(spark, root)))
 
 
 def align_events(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +132,7 @@ def episodes(table: DataFrame, keys: Sequence[str] = (), bucket_us: int = DEFAUL
     from ..operators.buckets import carry_last
 
     keys = list(keys)
-    pos = table.filter(F.col("label") >= 1).withColumn("_t", to_micros("time"))
+    pos = materialize(table.filter(F.col("label") >= 1).withColumn("_t", to_micros("time")))
     prev = pos.select(*keys, (F.col("_t") + F.lit(step_us)).alias("_t")).withColumn(
         "_has_prev", F.lit(True))
     flagged = pos.join(prev, [*keys, "_t"], "left")

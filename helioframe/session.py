@@ -27,3 +27,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for intermediates that later steps read more
+    than once (minute bins, kept training rows, the catalogue).
+
+    With a shared checkpoint folder the rows are written there by a reliable checkpoint, which
+    survives the loss of any executor; without one they are persisted to memory and disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = checkpoint_dir(spark)
+    if folder and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

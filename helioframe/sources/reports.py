@@ -77,33 +77,43 @@ def annotate_report_lines(lines: DataFrame, date_mode: str = "doy") -> DataFrame
     """Parse every line, adding ``considered``, ``datetime``, ``class`` and ``reason``.
 
     ``considered`` marks lines of '.txt' files without an excluded substring. ``reason`` is
-    null for lines that yield an event and otherwise names the first rule they fail.
+    null for lines that yield an event and otherwise names the first rule they fail. The
+    trimmed line and its tokens are computed once in their own projection, so the regular
+    expressions run once per line.
     """
     if date_mode not in DATE_MODES:
         raise ValueError(f"date_mode must be one of {DATE_MODES}, got {date_mode!r}")
-    year = report_year("file_path")
-    stripped = trim_line("line")
-    tokens = tokenize_line(stripped)
-    t0, t1, t3 = F.get(tokens, 0), F.get(tokens, 1), F.get(tokens, 3)
+    stage1 = lines.select(
+        "file_path", "line_no",
+        is_report_text("file_path").alias("considered"),
+        report_year("file_path").alias("year"),
+        trim_line("line").alias("_s"))
+    stage2 = stage1.withColumn("_tok", tokenize_line("_s"))
+    t0, t1, t3 = F.get("_tok", 0), F.get("_tok", 1), F.get("_tok", 3)
+    year = F.col("year")
     date = (_date_doy if date_mode == "doy" else _date_yymmdd)(year, t0, t1)
-    hour = parse_integer(F.substring(t3, 1, 2))
-    minute = parse_integer(F.substring(t3, 3, 2))
+    stage3 = stage2.select(
+        "file_path", "line_no", "considered", "year", "_s", F.size("_tok").alias("_n"),
+        date.alias("_date"),
+        parse_integer(F.substring(t3, 1, 2)).alias("_hh"),
+        parse_integer(F.substring(t3, 3, 2)).alias("_mi"),
+        first_class_token("_tok", 4).alias("_cls"))
+    hour, minute, cls = F.col("_hh"), F.col("_mi"), F.col("_cls")
     time_ok = hour.between(0, 23) & minute.between(0, 59)
-    cls = first_class_token(tokens, 4)
-    stamp = F.timestamp_add("MINUTE", (hour * 60 + minute).cast("int"), date.cast("timestamp_ntz"))
+    stamp = F.timestamp_add("MINUTE", (hour * 60 + minute).cast("int"),
+                            F.col("_date").cast("timestamp_ntz"))
     reason = (F.when(year.isNull(), "no_year")
-              .when(~F.substring(stripped, 1, 1).isin(*"123456789"), "not_data")
-              .when(F.size(tokens) < MIN_TOKENS, "few_tokens")
-              .when(date.isNull(), "bad_date")
+              .when(~F.substring("_s", 1, 1).isin(*"123456789"), "not_data")
+              .when(F.col("_n") < MIN_TOKENS, "few_tokens")
+              .when(F.col("_date").isNull(), "bad_date")
               .when(~F.coalesce(time_ok, F.lit(False)), "bad_time")
               .when(cls.isNull(), "no_class"))
-    return lines.select(
-        "file_path", "line_no",
-        is_report_text("file_path").alias("considered"),
-        year.alias("year"),
-        F.when(reason.isNull(), stamp).alias("datetime"),
-        F.when(reason.isNull(), cls).alias("class"),
-        reason.alias("reason"))
+    stage4 = stage3.withColumn("reason", reason)
+    return stage4.select(
+        "file_path", "line_no", "considered", "year",
+        F.when(F.col("reason").isNull(), stamp).alias("datetime"),
+        F.when(F.col("reason").isNull(), cls).alias("class"),
+        "reason")
 
 
 def scan_noaa_reports(lines: DataFrame, date_mode: str = "doy") -> DataFrame:
