@@ -34,7 +34,8 @@ def dedup_keep_first(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def minute_bins(samples: DataFrame, keys: Sequence[str] = (),
                 step_us: int = US_PER_MINUTE) -> DataFrame:
     """Occupied bins of deduplicated samples: ``keys..., bin_us, flux, n_samples, n_valid,
-    max_flux``.
+    max_flux, n_raw_valid`` (valid samples before dedup, which decide whether a minute is
+    occupied).
 
     ``samples`` holds ``time``, ``flux`` (null for missing), ``file_path`` and ``row_no``. The
     rows are hashed once by (keys, bin); the dedup by time and the mean by bin then run
@@ -44,12 +45,14 @@ def minute_bins(samples: DataFrame, keys: Sequence[str] = (),
     with_bin = samples.withColumn("bin_us", floor_micros(to_micros("time"), step_us))
     spread = with_bin.repartition(*[F.col(k) for k in keys], F.col("bin_us"))
     first = F.min_by(F.col("flux"), F.struct("file_path", "row_no"))
-    deduped = spread.groupBy(*keys, "bin_us", "time").agg(first.alias("flux"))
+    deduped = spread.groupBy(*keys, "bin_us", "time").agg(
+        first.alias("flux"), F.count("flux").alias("_raw_valid"))
     return deduped.groupBy(*keys, "bin_us").agg(
         F.avg("flux").alias("flux"),
         F.count(F.lit(1)).alias("n_samples"),
         F.count("flux").alias("n_valid"),
-        F.max("flux").alias("max_flux"))
+        F.max("flux").alias("max_flux"),
+        F.sum("_raw_valid").alias("n_raw_valid"))
 
 
 def _series_bounds(bins: DataFrame, keys: list[str]) -> DataFrame:

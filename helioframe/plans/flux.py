@@ -356,3 +356,22 @@ clean_flux AS (
 )"""
 CLEAN_FLUX_SQL = ("WITH" + MEASURE_CTE + "," + FIRST_PER_TIME_CTE + "," + CLEAN_FLUX_CTE
                   + "\nSELECT time, flux_log FROM clean_flux")
+
+
+def minutes_changed_by_late_files(spark: SparkSession, root: str, cutoff=None,
+                                  rel_tol: float = 1e-9) -> DataFrame:
+    """Minutes of the cleaned series that differ once files written after ``cutoff`` count."""
+    import datetime as _dt
+
+    cutoff = cutoff or _dt.datetime(2022, 7, 1)
+    samples, archive = flux_inputs(spark, root)
+    c = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    early = archive.filter(F.col("modified_at") < c).select("file_path")
+    before = clean_series(samples.join(early, "file_path", "left_semi"), archive)
+    after = clean_series(samples, archive)
+    j = (before.withColumnRenamed("flux_log", "flux_log_before")
+         .join(after.withColumnRenamed("flux_log", "flux_log_after"), "time", "full"))
+    b, a = F.col("flux_log_before"), F.col("flux_log_after")
+    differs = (b.isNull() | a.isNull()
+               | (F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))))
+    return j.filter(differs).select("time", "flux_log_before", "flux_log_after")

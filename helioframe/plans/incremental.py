@@ -50,15 +50,22 @@ def _write_partitions(df: DataFrame, path: str, partition_col: str, replace_all:
 
 
 class FluxTable:
-    """A published log-flux table (partitioned by day) with its one-minute bin state."""
+    """A published log-flux table (partitioned by day) with its one-minute bin state, for one
+    merged series or one series per value of ``keys``."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, keys: tuple[str, ...] = ()):
         self.folder = folder
+        self.keys = list(keys)
         self.bins_path = os.path.join(folder, "minute_bins")
         self.table_path = os.path.join(folder, "flux_log")
 
+    def exists(self, spark: SparkSession) -> bool:
+        from ..sources.sinks import is_complete
+
+        return is_complete(spark, self.table_path)
+
     def create(self, samples: DataFrame, archive_files: DataFrame) -> None:
-        bins = minute_bins(valued_samples(samples, archive_files))
+        bins = minute_bins(valued_samples(samples, archive_files), self.keys)
         _write_partitions(bins.withColumn("day", F.floor(F.col("bin_us") / F.lit(86_400_000_000))),
                           self.bins_path, "day", replace_all=True)
         series = self._series(bins.sparkSession)
@@ -66,11 +73,14 @@ class FluxTable:
 
     def _series(self, spark: SparkSession, limit: int = GAP_LIMIT) -> DataFrame:
         bins = spark.read.parquet(self.bins_path).drop("day")
-        out = log_series(fill_gaps(bins, limit=limit)).filter(F.col("flux_log").isNotNull())
-        return out.withColumn("day", F.col("time").cast("date"))
+        out = log_series(fill_gaps(bins, self.keys, limit=limit), self.keys)
+        return out.filter(F.col("flux_log").isNotNull()).withColumn("day", F.col("time").cast("date"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table_path).select("time", "flux_log")
+        return spark.read.parquet(self.table_path).select(*self.keys, "time", "flux_log")
+
+    def read_bins(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.bins_path).drop("day")
 
     def merge(self, samples: DataFrame, archive_files: DataFrame, increment: DataFrame) -> None:
         """Merge ``increment`` (sample rows) given ``samples``, every sample old and new."""
@@ -79,7 +89,7 @@ class FluxTable:
         touched = materialize(increment.select(minute.alias("bin_us")).distinct())
         region = samples.withColumn("_m", minute).join(
             touched.withColumnRenamed("bin_us", "_m"), "_m", "left_semi").drop("_m")
-        fresh = minute_bins(valued_samples(region, archive_files))
+        fresh = minute_bins(valued_samples(region, archive_files), self.keys)
         old = spark.read.parquet(self.bins_path)
         touched_days = touched.select(
             F.floor(F.col("bin_us") / F.lit(86_400_000_000)).alias("day")).distinct()
@@ -90,7 +100,7 @@ class FluxTable:
 
         series = self._series(spark)
         published = spark.read.parquet(self.table_path)
-        diff = (series.alias("n").join(published.alias("o"), "time", "full")
+        diff = (series.alias("n").join(published.alias("o"), [*self.keys, "time"], "full")
                 .filter(~F.col("n.flux_log").eqNullSafe(F.col("o.flux_log")))
                 .select(F.coalesce("n.day", "o.day").alias("day")).distinct())
         emptied = diff.join(series.select("day").distinct(), "day", "left_anti")
