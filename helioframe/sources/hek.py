@@ -33,6 +33,9 @@ EXPECTED_SCHEMA = StructType([
 ])
 EXPECTED_COLUMNS = tuple(f.name for f in EXPECTED_SCHEMA.fields)
 
+# Marker a CSV read gives quoted empty fields, so they stay distinct from nulls.
+_EMPTY_MARK = "\u0000"
+
 DEFAULT_START_YEAR = 2018
 DEFAULT_MIN_CLASS = "A0.1"
 
@@ -106,8 +109,11 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     scan order (file, then offset) is the row order.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("enforceSchema", False).csv(path))
-    return raw.withColumn("row_no", F.monotonically_increasing_id())
+           .option("enforceSchema", False).option("emptyValue", _EMPTY_MARK).csv(path))
+    # Quoted empty fields come back as the marker (unquoted ones as null); restore them.
+    restored = raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                            for c in raw.columns])
+    return restored.withColumn("row_no", F.monotonically_increasing_id())
 
 
 def scan_hek_csv(events: DataFrame) -> DataFrame:
