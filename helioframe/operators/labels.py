@@ -80,17 +80,25 @@ def align_events(timeline: DataFrame, catalogue: DataFrame, keys: Sequence[str]
 
 def forward_max(df: DataFrame, value_col: str, horizons_min: Sequence[int],
                 names: Sequence[str], keys: Sequence[str] = (), time_col: str = "time",
-                include_current: bool = True, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                include_current: bool = True, bucket_us: int = DEFAULT_BUCKET_US,
+                method: str = "grouped") -> DataFrame:
     """Add, per horizon H, the maximum of ``value_col`` over ``[t, t + H)`` (or ``(t, t + H]``
     when ``include_current`` is false), 0 when the frame is empty.
 
     Rows within the widest horizon after a bucket start are copied into the previous bucket
-    so each bucket's forward frames are complete.
+    so each bucket's forward frames are complete. ``method="grouped"`` runs an online rolling
+    maximum over each (keys, bucket) group in a pandas task (linear in the rows);
+    ``method="window"`` uses Spark range frames (rows x horizon).
     """
     keys = list(keys)
     widest = max(horizons_min) * US_PER_MINUTE
     placed = with_halo(df.withColumn("_t", to_micros(time_col)), "_t", bucket_us,
                        lookahead_us=widest)
+    if method == "grouped":
+        return _forward_max_grouped(df, placed, value_col, horizons_min, names, keys,
+                                    include_current)
+    if method != "window":
+        raise ValueError(f"unknown method {method!r}")
     cols = {}
     for h, name in zip(horizons_min, names):
         width = h * US_PER_MINUTE
@@ -101,6 +109,34 @@ def forward_max(df: DataFrame, value_col: str, horizons_min: Sequence[int],
     return out.select(*df.columns, *names)
 
 
+def _forward_max_grouped(df: DataFrame, placed: DataFrame, value_col: str,
+                         horizons_min: Sequence[int], names: Sequence[str], keys: list[str],
+                         include_current: bool) -> DataFrame:
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    schema = StructType([*df.schema.fields, *[StructField(n, LongType()) for n in names]])
+    columns = list(df.columns)
+    spec = list(zip(horizons_min, names))
+    closed = "right" if include_current else "left"
+
+    def compute(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("_t", kind="stable", ascending=False)
+        # Negated times increase along the reversed rows, so a trailing window over them is a
+        # forward window in time: (x - H, x] is [t, t + H) and [x - H, x) is (t, t + H].
+        index = pd.to_datetime(-pdf["_t"].to_numpy(), unit="us")
+        values = pd.Series(pdf[value_col].to_numpy(dtype="float64"), index=index)
+        own = pdf[OWN].to_numpy()
+        result = pdf.loc[own, columns].reset_index(drop=True)
+        for h, name in spec:
+            top = values.rolling(f"{h}min", min_periods=1, closed=closed).max()
+            result[name] = top.fillna(0).to_numpy()[own].astype("int64")
+        return result
+
+    return placed.groupBy(*keys, BUCKET).applyInPandas(compute, schema)
+
+
 def forward_max_label(aligned: DataFrame, keys: Sequence[str] = (), time_col: str = "time",
                       horizon_min: int = DEFAULT_HORIZON_MIN,
                       bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:

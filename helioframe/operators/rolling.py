@@ -63,9 +63,10 @@ def _rolling_grouped(series: DataFrame, keys: list[str], value_col: str, time_co
     placed = with_halo(series.withColumn("_t", to_micros(time_col)), "_t", bucket_us,
                        lookback_us=widest)
     feats = feature_columns(value_col, windows_min)
-    out_schema = series.select(*series.columns).schema
-    for name in feats:
-        out_schema = out_schema.add(name, "double")
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    out_schema = StructType([*series.schema.fields,
+                             *[StructField(n, DoubleType()) for n in feats]])
     columns = list(series.columns)
     windows = list(windows_min)
 
