@@ -31,3 +31,17 @@ def late_arrivals(spark: SparkSession, root: str, lag_days: float = DEFAULT_LAG_
     return (a.filter(delay_us > F.lit(int(lag_days * US_PER_DAY)))
             .select("file_path", "platform", "coverage_end", "modified_at",
                     F.floor(delay_us / F.lit(US_PER_DAY)).cast("long").alias("delay_days")))
+
+
+ARCHIVE_INVENTORY_SUMMARY_SQL = r"""
+SELECT platform, instrument, count(*) AS files, sum(size_bytes) AS total_bytes,
+       count(DISTINCT CAST(coverage_start AS DATE)) AS days,
+       min(CAST(coverage_start AS DATE)) AS first_day, max(CAST(coverage_start AS DATE)) AS last_day,
+       count(*) FILTER (WHERE contains(file_path, '_v2-')) AS second_versions
+FROM archive_files WHERE platform IS NOT NULL AND instrument IS NOT NULL GROUP BY 1, 2"""
+
+LATE_ARRIVALS_SQL = r"""
+SELECT file_path, platform, coverage_end, modified_at,
+       CAST(floor(epoch_us(modified_at - coverage_end) / 86400000000) AS BIGINT) AS delay_days
+FROM archive_files
+WHERE coverage_end IS NOT NULL AND modified_at - coverage_end > INTERVAL 7 DAY"""

@@ -257,3 +257,131 @@ SCAN_NOAA_REPORTS_SQL = ("WITH" + REPORT_EVENTS_CTE
 SCAN_HEK_CSV_SQL = "WITH" + SERVICE_EVENTS_CTE + "\nSELECT row_no, datetime, class FROM service_events"
 COMBINED_CATALOGUE_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + ","
                           + COMBINED_CATALOGUE_CTE + "\nSELECT datetime, class FROM catalogue")
+
+CLASS_RANK_SQL = ("CASE substr({c}, 1, 1) WHEN 'X' THEN 4 WHEN 'M' THEN 3 WHEN 'C' THEN 2 "
+             "WHEN 'B' THEN 1 WHEN 'A' THEN 1 ELSE 0 END")
+
+SELECT_REPORT_FILES_SQL = r"""
+SELECT file_path,
+       CAST(NULLIF(regexp_extract(regexp_extract(file_path, '[^/]*$'), '([0-9]{4})', 1), '') AS INTEGER)
+         AS year
+FROM archive_files
+WHERE starts_with(lower(regexp_extract(file_path, '[^/]*$')), 'goes-xrs-report_')
+  AND suffix(regexp_extract(file_path, '[^/]*$'), '.txt')
+  AND NOT (contains(lower(file_path), 'input-ytd') OR contains(lower(file_path), 'seldads')
+           OR contains(lower(file_path), 'modified'))"""
+
+FETCH_FLARE_EVENTS_SQL = r"""
+SELECT event_starttime, event_peaktime, event_endtime, fl_goescls, ar_noaanum, event_coord1,
+       event_coord2, event_id, event_type, obs_instrument, event_channel
+FROM hek_events
+WHERE event_type = 'FL' AND fl_goescls IS NOT NULL AND fl_goescls >= 'A0.1'
+  AND regexp_full_match(event_peaktime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') >= TIMESTAMP '2018-01-01 00:00:00'
+  AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') < CAST(current_date AS TIMESTAMP)"""
+
+HEK_REPEATED_EVENTS_SQL = r"""
+SELECT event_id, count(*) AS n_rows,
+       count(DISTINCT (event_starttime, event_peaktime, event_endtime, fl_goescls, ar_noaanum,
+                       event_coord1, event_coord2, event_id, event_type, obs_instrument,
+                       event_channel)) = 1 AS identical,
+       min(row_no) AS first_row_no
+FROM hek_events GROUP BY event_id HAVING count(*) >= 2"""
+
+FLARE_COUNTS_BY_MONTH_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + ","
+                             + COMBINED_CATALOGUE_CTE + r"""
+SELECT CAST(date_trunc('month', datetime) AS DATE) AS month,
+       CASE WHEN substr(class, 1, 1) IN ('A', 'B', 'C', 'M', 'X') THEN substr(class, 1, 1)
+            ELSE 'other' END AS letter,
+       count(*) AS n
+FROM catalogue GROUP BY 1, 2""")
+
+CATALOGUE_SOURCE_AGREEMENT_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + r""",
+r AS (SELECT DISTINCT datetime FROM report_events),
+h AS (SELECT DISTINCT datetime FROM service_events),
+j AS (SELECT coalesce(r.datetime, h.datetime) AS datetime, r.datetime IS NOT NULL AS in_r,
+             h.datetime IS NOT NULL AS in_h FROM r FULL JOIN h ON r.datetime = h.datetime)
+SELECT CAST(date_trunc('month', datetime) AS DATE) AS month,
+       count(*) FILTER (WHERE in_r AND NOT in_h) AS report_only,
+       count(*) FILTER (WHERE in_h AND NOT in_r) AS hek_only,
+       count(*) FILTER (WHERE in_r AND in_h) AS both
+FROM j GROUP BY 1""")
+
+NEAR_DUPLICATE_EVENTS_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + ","
+                             + COMBINED_CATALOGUE_CTE + r"""
+SELECT a.datetime AS earlier_time, b.datetime AS later_time, a.class AS earlier_class,
+       b.class AS later_class,
+       CAST(floor(epoch_us(b.datetime - a.datetime) / 1000000) AS BIGINT) AS gap_seconds
+FROM catalogue a JOIN catalogue b
+  ON b.datetime > a.datetime AND b.datetime <= a.datetime + INTERVAL 5 MINUTE""")
+
+CROSS_MATCH_REPORT_HEK_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + r""",
+pairs AS (
+  SELECT r.file_path, r.line_no, h.row_no, h.datetime AS hek_time, h.class AS hek_class,
+         abs(epoch_us(h.datetime) - epoch_us(r.datetime)) AS d
+  FROM report_events r JOIN service_events h
+    ON abs(epoch_us(h.datetime) - epoch_us(r.datetime)) <= 300000000
+),
+best AS (
+  SELECT * FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY d, hek_time, row_no) = 1
+)
+SELECT r.file_path, r.line_no, r.datetime AS report_time, r.class AS report_class, b.row_no,
+       b.hek_time, b.hek_class,
+       CAST(trunc((epoch_us(b.hek_time) - epoch_us(r.datetime)) / 1000000) AS BIGINT)
+         AS offset_seconds
+FROM report_events r LEFT JOIN best b USING (file_path, line_no)""")
+
+CATALOGUE_CONFLICTS_SQL = ("WITH" + REPORT_EVENTS_CTE + "," + SERVICE_EVENTS_CTE + ","
+                           + COMBINED_CATALOGUE_CTE + r""",
+ev AS (SELECT *, """ + CLASS_RANK_SQL.format(c="class") + r""" AS rk FROM ranked_events),
+g AS (
+  SELECT datetime, count(*) AS n_events, count(*) FILTER (WHERE source = 1) AS n_report,
+         count(*) FILTER (WHERE source = 2) AS n_hek, list_sort(list(class)) AS classes,
+         max(rk) AS top
+  FROM ev GROUP BY datetime HAVING count(*) >= 2
+)
+SELECT g.datetime, n_events, n_report, n_hek, classes, c.class AS kept_class,
+       (SELECT count(*) FROM ev WHERE ev.datetime = g.datetime AND ev.rk = g.top) >= 2 AS rank_tie
+FROM g JOIN catalogue c USING (datetime)""")
+
+NOAA_LINE_REJECTS_SQL = r"""
+WITH lines AS (
+  SELECT file_path, line_no, line,
+         regexp_extract(regexp_extract(file_path, '[^/]*$'), '([0-9]{4})', 1) AS ytxt
+  FROM report_lines
+  WHERE suffix(file_path, '.txt')
+    AND NOT (contains(lower(file_path), 'input-ytd') OR contains(lower(file_path), 'seldads')
+             OR contains(lower(file_path), 'modified'))
+), tok AS (
+  SELECT *, regexp_replace(line, '^{ws}+|{ws}+$', '', 'g') AS s,
+         regexp_extract_all(line, '{nws}+') AS t FROM lines
+), parts AS (
+  SELECT *, t[1] AS t0, t[2] AS t1, t[4] AS t3, TRY_CAST(NULLIF(ytxt, '') AS INTEGER) AS y FROM tok
+), checks AS (
+  SELECT *,
+    CASE WHEN length(t0) >= 7 THEN
+           CASE WHEN regexp_full_match(substr(t0, 6, 2), '{int}')
+                 AND regexp_full_match(substr(t0, 8, 3), '{int}')
+                THEN CAST(replace(substr(t0, 8, 3), '_', '') AS BIGINT) END
+         WHEN regexp_full_match(t0, '{int}') AND regexp_full_match(t1, '{int}')
+           THEN CAST(replace(t1, '_', '') AS BIGINT) END AS d,
+    CASE WHEN regexp_full_match(substr(t3, 1, 2), '{int}')
+         THEN CAST(replace(substr(t3, 1, 2), '_', '') AS BIGINT) END AS hh,
+    CASE WHEN regexp_full_match(substr(t3, 3, 2), '{int}')
+         THEN CAST(replace(substr(t3, 3, 2), '_', '') AS BIGINT) END AS mi,
+    list_filter(t[5:], lambda x: regexp_full_match(x, '[ABCMX][0-9]*\.?[0-9]*'))[1] AS cls
+  FROM parts
+), reasons AS (
+  SELECT file_path, line_no,
+    CASE WHEN y IS NULL THEN 'no_year'
+         WHEN NOT regexp_matches(s, '^[1-9]') THEN 'not_data'
+         WHEN len(t) < 6 THEN 'few_tokens'
+         WHEN y < 1 OR d IS NULL OR abs(d) >= 3000000 THEN 'bad_date'
+         WHEN hh IS NULL OR mi IS NULL OR hh NOT BETWEEN 0 AND 23 OR mi NOT BETWEEN 0 AND 59
+           THEN 'bad_time'
+         WHEN cls IS NULL THEN 'no_class' END AS reason
+  FROM checks
+)
+SELECT file_path, line_no, reason FROM reasons WHERE reason IS NOT NULL""".replace(
+    "{ws}", _WS).replace("{nws}", _NWS).replace("{int}", _INT)

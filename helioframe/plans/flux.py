@@ -116,8 +116,7 @@ def daily_peak_flux(spark: SparkSession, root: str) -> DataFrame:
 
 def flux_log_histogram(spark: SparkSession, root: str) -> DataFrame:
     series = clean_flux_by_platform(spark, root)
-    # A tiny tolerance keeps values such as -6.4 (stored as -6.3999999...) in their own bin.
-    bin_ = F.floor(F.col("flux_log") * 10 + F.lit(1e-9)).cast("long")
+    bin_ = F.floor(F.col("flux_log") * 10).cast("long")
     return (series.groupBy("platform", month_start("time").alias("month"), bin_.alias("bin"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -375,3 +374,165 @@ def minutes_changed_by_late_files(spark: SparkSession, root: str, cutoff=None,
     differs = (b.isNull() | a.isNull()
                | (F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))))
     return j.filter(differs).select("time", "flux_log_before", "flux_log_after")
+
+# The same series stages per platform: one grid, fill and log per platform.
+PLATFORM_SERIES_CTE = r"""
+p_firsts AS (
+  SELECT platform, time, flux, file_path, row_no FROM valued
+  QUALIFY row_number() OVER (PARTITION BY platform, time ORDER BY file_path, row_no) = 1
+),
+p_bins AS (
+  SELECT platform, date_trunc('minute', time) AS bin, avg(flux) AS flux, count(*) AS n_samples,
+         count(flux) AS n_valid, max(flux) AS max_flux
+  FROM p_firsts GROUP BY 1, 2
+),
+p_grid AS (
+  SELECT platform, unnest(generate_series(min(bin), max(bin), INTERVAL 1 MINUTE)) AS bin
+  FROM p_bins GROUP BY platform
+),
+p_dense AS (
+  SELECT g.platform, g.bin, b.flux FROM p_grid g LEFT JOIN p_bins b USING (platform, bin)
+),
+p_anchored AS (
+  SELECT platform, bin, flux,
+    last_value(CASE WHEN flux IS NOT NULL THEN bin END IGNORE NULLS) OVER w_back AS a_t,
+    last_value(flux IGNORE NULLS) OVER w_back AS a_v,
+    first_value(CASE WHEN flux IS NOT NULL THEN bin END IGNORE NULLS) OVER w_fwd AS b_t,
+    first_value(flux IGNORE NULLS) OVER w_fwd AS b_v
+  FROM p_dense
+  WINDOW w_back AS (PARTITION BY platform ORDER BY bin
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_fwd AS (PARTITION BY platform ORDER BY bin
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+platform_series AS (
+  SELECT platform, bin AS time, log10(greatest(v, 1e-10)) AS flux_log FROM (
+    SELECT platform, bin,
+      CASE
+        WHEN flux IS NOT NULL THEN flux
+        WHEN a_t IS NOT NULL AND b_t IS NOT NULL
+             AND (date_diff('minute', a_t, bin) <= 5 OR date_diff('minute', bin, b_t) <= 5)
+          THEN a_v + (b_v - a_v) * date_diff('minute', a_t, bin) / date_diff('minute', a_t, b_t)
+        WHEN a_t IS NULL AND b_t IS NOT NULL AND date_diff('minute', bin, b_t) <= 5 THEN b_v
+        WHEN b_t IS NULL AND a_t IS NOT NULL AND date_diff('minute', a_t, bin) <= 5 THEN a_v
+      END AS v
+    FROM p_anchored) WHERE v IS NOT NULL
+)"""
+
+_PLATFORM = "WITH" + MEASURE_CTE + "," + PLATFORM_SERIES_CTE
+
+SCAN_SENSOR_FILES_SQL = ("WITH" + MEASURE_CTE + r"""
+SELECT file_path, row_no, time, flux, platform FROM valued
+QUALIFY row_number() OVER (PARTITION BY file_path, time ORDER BY row_no) = 1""")
+
+CLEAN_FLUX_BY_PLATFORM_SQL = _PLATFORM + "\nSELECT platform, time, flux_log FROM platform_series"
+
+MINUTE_MEANS_BY_PLATFORM_SQL = (_PLATFORM + "\nSELECT platform, bin AS time, n_samples, n_valid, "
+                                "flux AS mean_flux, max_flux FROM p_bins")
+
+HOURLY_FLUX_SUMMARY_SQL = _PLATFORM + r"""
+SELECT platform, date_trunc('hour', time) AS hour, count(*) AS minutes, avg(flux_log) AS mean_log,
+       min(flux_log) AS min_log, max(flux_log) AS max_log,
+       min(time) FILTER (WHERE flux_log = mx) AS max_time
+FROM (SELECT *, max(flux_log) OVER (PARTITION BY platform, date_trunc('hour', time)) AS mx
+      FROM platform_series)
+GROUP BY 1, 2"""
+
+DAILY_PEAK_FLUX_SQL = _PLATFORM + r"""
+SELECT platform, CAST(time AS DATE) AS day, count(*) AS minutes, max(flux_log) AS peak_log,
+       min(time) FILTER (WHERE flux_log = mx) AS peak_time, min(flux_log) AS low_log
+FROM (SELECT *, max(flux_log) OVER (PARTITION BY platform, CAST(time AS DATE)) AS mx
+      FROM platform_series)
+GROUP BY 1, 2"""
+
+FLUX_LOG_HISTOGRAM_SQL = _PLATFORM + r"""
+SELECT platform, CAST(date_trunc('month', time) AS DATE) AS month,
+       CAST(floor(flux_log * 10) AS BIGINT) AS bin, count(*) AS n
+FROM platform_series GROUP BY 1, 2, 3"""
+
+PLATFORM_AGREEMENT_SQL = _PLATFORM + r"""
+SELECT a.platform AS platform_a, b.platform AS platform_b, CAST(a.time AS DATE) AS day,
+       count(*) AS shared_minutes, avg(a.flux_log - b.flux_log) AS mean_diff,
+       avg(abs(a.flux_log - b.flux_log)) AS mean_abs_diff,
+       max(abs(a.flux_log - b.flux_log)) AS max_abs_diff
+FROM platform_series a JOIN platform_series b ON a.time = b.time AND a.platform < b.platform
+GROUP BY 1, 2, 3"""
+
+_RAW_MEASURED = r"""
+measured AS (
+  SELECT s.*, m.measure,
+         CASE m.measure WHEN 'xrsb_flux' THEN s.xrsb_flux WHEN 'xrsb' THEN s.xrsb
+                        WHEN 'flux' THEN s.flux END AS raw_v
+  FROM flux_samples s LEFT JOIN (
+    SELECT file_path, CASE WHEN list_contains(variables, 'xrsb_flux') THEN 'xrsb_flux'
+                           WHEN list_contains(variables, 'xrsb') THEN 'xrsb'
+                           WHEN list_contains(variables, 'flux') THEN 'flux' END AS measure
+    FROM archive_files WHERE suffix(file_path, '.nc')) m USING (file_path)
+),
+measured_v AS (
+  SELECT *, CASE WHEN isnan(raw_v) THEN NULL ELSE raw_v END AS v FROM measured
+)"""
+
+FLUX_VALUE_CENSUS_SQL = "WITH" + _RAW_MEASURED + r"""
+SELECT file_path, measure, count(*) AS n_rows,
+       count(*) FILTER (WHERE raw_v IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(raw_v)) AS n_nan,
+       count(*) FILTER (WHERE raw_v = -9999) AS n_fill,
+       count(*) FILTER (WHERE raw_v = 0) AS n_zero,
+       count(*) FILTER (WHERE raw_v < 0 AND raw_v <> -9999 AND NOT isnan(raw_v)) AS n_negative,
+       count(*) FILTER (WHERE raw_v > 0 AND NOT isnan(raw_v)) AS n_positive
+FROM measured WHERE measure IS NOT NULL GROUP BY 1, 2"""
+
+COVERAGE_BY_PLATFORM_DAY_SQL = "WITH" + _RAW_MEASURED + r"""
+SELECT platform, CAST(time AS DATE) AS day, count(DISTINCT file_path) AS files,
+       count(*) AS samples, count(DISTINCT time) AS distinct_times,
+       count(*) FILTER (WHERE v IS NULL) AS null_values,
+       count(DISTINCT date_trunc('minute', time)) FILTER (WHERE v IS NOT NULL) AS occupied_minutes
+FROM measured_v GROUP BY 1, 2"""
+
+DUPLICATE_TIME_REPORT_SQL = "WITH" + _RAW_MEASURED + r""",
+per_time AS (
+  SELECT file_path, platform, time, count(*) AS n, count(v) AS valid,
+         arg_min(v IS NULL, row_no) AS first_null
+  FROM measured_v GROUP BY 1, 2, 3
+),
+shared AS (SELECT platform, time, count(*) AS n_files FROM per_time GROUP BY 1, 2)
+SELECT file_path, platform, sum(n) AS rows, count(*) AS distinct_times,
+       sum(n) - count(*) AS repeated,
+       count(*) FILTER (WHERE first_null AND valid > 0) AS null_first,
+       count(*) FILTER (WHERE n_files > 1) AS shared_times
+FROM per_time JOIN shared USING (platform, time) GROUP BY 1, 2"""
+
+FLUX_GAP_INVENTORY_SQL = "WITH" + _RAW_MEASURED + r""",
+occ AS (SELECT DISTINCT platform, date_trunc('minute', time) AS m FROM measured_v WHERE v IS NOT NULL),
+nxt AS (SELECT platform, m, lead(m) OVER (PARTITION BY platform ORDER BY m) AS n FROM occ)
+SELECT platform, m + INTERVAL 1 MINUTE AS gap_start, n - INTERVAL 1 MINUTE AS gap_end,
+       date_diff('minute', m, n) - 1 AS missing, date_diff('minute', m, n) - 1 <= 10 AS fillable
+FROM nxt WHERE n IS NOT NULL AND date_diff('minute', m, n) > 1"""
+
+SKIPPED_FILE_REPORT_SQL = r"""
+SELECT a.file_path, a.platform,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM flux_samples s WHERE s.file_path = a.file_path)
+              THEN 'unreadable' ELSE 'no_measure' END AS reason,
+       a.size_bytes
+FROM archive_files a
+WHERE a.instrument = 'XRS' AND suffix(a.file_path, '.nc')
+  AND (NOT EXISTS (SELECT 1 FROM flux_samples s WHERE s.file_path = a.file_path)
+       OR NOT coalesce(list_contains(a.variables, 'xrsb_flux') OR list_contains(a.variables, 'xrsb')
+                       OR list_contains(a.variables, 'flux'), false))"""
+
+FILE_OVERLAP_REPORT_SQL = r"""
+WITH r AS (SELECT file_path, platform, min(time) AS lo, max(time) AS hi FROM flux_samples GROUP BY 1, 2),
+t AS (SELECT DISTINCT file_path, platform, time FROM flux_samples)
+SELECT a.file_path AS file_a, b.file_path AS file_b, a.platform,
+       greatest(a.lo, b.lo) AS overlap_start, least(a.hi, b.hi) AS overlap_end,
+       (SELECT count(*) FROM t ta JOIN t tb ON ta.time = tb.time AND ta.platform = tb.platform
+        WHERE ta.file_path = a.file_path AND tb.file_path = b.file_path) AS shared_times
+FROM r a JOIN r b ON a.platform = b.platform AND a.file_path < b.file_path
+                 AND a.lo <= b.hi AND b.lo <= a.hi"""
+
+SELECT_OBSERVATIONS_SQL = r"""
+SELECT file_path, platform, coverage_start, coverage_end FROM archive_files
+WHERE instrument = 'XRS' AND suffix(file_path, '.nc')
+  AND coverage_start <= TIMESTAMP '2025-07-26 00:00:00'
+  AND coverage_end >= TIMESTAMP '2012-01-01 00:00:00'"""

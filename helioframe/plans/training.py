@@ -12,10 +12,10 @@ from ..operators.buckets import DEFAULT_BUCKET_US, bucket_expr
 from ..session import materialize
 from ..operators.labels import align_events as _align, forward_max
 from ..operators.rolling import DEFAULT_WINDOWS_MIN, feature_columns, rolling_features as _rolling
-from .catalogue import (COMBINED_CATALOGUE_CTE, REPORT_EVENTS_CTE, SERVICE_EVENTS_CTE,
-                        combine_catalogues)
-from .flux import (CLEAN_FLUX_CTE, FIRST_PER_TIME_CTE, MEASURE_CTE, clean_flux,
-                   clean_flux_by_platform)
+from .catalogue import (CLASS_RANK_SQL, COMBINED_CATALOGUE_CTE, REPORT_EVENTS_CTE,
+                        SERVICE_EVENTS_CTE, combine_catalogues)
+from .flux import (CLEAN_FLUX_CTE, FIRST_PER_TIME_CTE, MEASURE_CTE, PLATFORM_SERIES_CTE,
+                   clean_flux, clean_flux_by_platform)
 
 TRAINING_COLUMNS = ["time", "flux_log", *feature_columns()]
 LABEL_HORIZON_MIN = 60
@@ -216,3 +216,109 @@ ALIGN_EVENTS_SQL = _ALL_CTES + "\nSELECT time, aligned FROM aligned"
 FORWARD_MAX_LABEL_SQL = _ALL_CTES + "\nSELECT time, label FROM labelled"
 FEATURES_LABELS_SQL = (_ALL_CTES + "\nSELECT time, flux_log, "
                        + ", ".join(feature_columns()) + ", label FROM labelled")
+
+
+def _forward_sql(minutes: int, include_current: bool = True) -> str:
+    if include_current:
+        return (f"coalesce(max(aligned) OVER (ORDER BY time RANGE BETWEEN CURRENT ROW AND "
+                f"INTERVAL ({minutes * 60_000_000 - 1}) MICROSECOND FOLLOWING), 0)")
+    return (f"coalesce(max(aligned) OVER (ORDER BY time RANGE BETWEEN INTERVAL 1 MICROSECOND "
+            f"FOLLOWING AND INTERVAL ({minutes * 60_000_000}) MICROSECOND FOLLOWING), 0)")
+
+
+FORWARD_LABEL_AFTER_NOW_SQL = (_ALL_CTES + "\nSELECT time, label, " + _forward_sql(60, False)
+                               + " AS label_ahead FROM labelled")
+LABEL_HORIZON_VARIANTS_SQL = (_ALL_CTES + "\nSELECT time, " + ", ".join(
+    f"{_forward_sql(h)} AS label_{h}min" for h in HORIZON_VARIANTS_MIN) + " FROM aligned")
+
+EVENT_ALIGNMENT_DELAY_SQL = _ALL_CTES + r""",
+marks AS (
+  SELECT k.time, c.datetime AS src FROM (
+    SELECT time, lag(time) OVER (ORDER BY time) AS p FROM kept) k
+  ASOF LEFT JOIN catalogue c ON k.time >= c.datetime
+  WHERE c.datetime IS NOT NULL AND (k.p IS NULL OR c.datetime >= k.p)
+),
+first_marks AS (SELECT src AS datetime, min(time) AS marked_time FROM marks GROUP BY 1)
+SELECT c.datetime, c.class, f.marked_time,
+       CAST(floor(epoch_us(f.marked_time - c.datetime) / 1000000) AS BIGINT) AS delay_seconds
+FROM catalogue c LEFT JOIN first_marks f USING (datetime)"""
+
+FLARE_PEAK_FLUX_SQL = _ALL_CTES + r""",
+hits AS (
+  SELECT c.datetime, f.time, f.flux_log FROM catalogue c JOIN clean_flux f
+    ON f.time BETWEEN c.datetime - INTERVAL 30 MINUTE AND c.datetime + INTERVAL 30 MINUTE
+),
+agg AS (
+  SELECT datetime, count(*) AS minutes, max(flux_log) AS peak_log,
+         arg_min(time, (-flux_log, time)) AS peak_time
+  FROM hits GROUP BY 1
+)
+SELECT c.datetime, c.class, coalesce(a.minutes, 0) AS minutes, a.peak_log, a.peak_time
+FROM catalogue c LEFT JOIN agg a USING (datetime)"""
+
+LABEL_COUNTS_BY_MONTH_SQL = _ALL_CTES + r"""
+SELECT month, label, rows, rows / sum(rows) OVER (PARTITION BY month) AS share FROM (
+  SELECT CAST(date_trunc('month', time) AS DATE) AS month, label, count(*) AS rows
+  FROM labelled GROUP BY 1, 2)"""
+
+FLARE_EPISODES_SQL = _ALL_CTES + r""",
+pos AS (
+  SELECT time, label,
+         CASE WHEN lag(time) OVER (ORDER BY time) = time - INTERVAL 1 MINUTE THEN 0 ELSE 1 END AS st
+  FROM labelled WHERE label >= 1
+),
+runs AS (SELECT *, sum(st) OVER (ORDER BY time ROWS UNBOUNDED PRECEDING) AS run FROM pos)
+SELECT min(time) AS start_time, max(time) AS end_time, count(*) AS minutes,
+       max(label) AS max_label, arg_min(label, time) AS first_label
+FROM runs GROUP BY run"""
+
+EXPORT_TRAINING_TABLE_PARTITIONED_SQL = (_ALL_CTES + "\nSELECT time, flux_log, "
+                                         + ", ".join(feature_columns()) + ", label, "
+                                         "CAST(year(time) AS INTEGER) AS year, "
+                                         "CAST(month(time) AS INTEGER) AS month FROM labelled")
+
+
+def _pframe(minutes: int) -> str:
+    return (f"OVER (PARTITION BY platform ORDER BY time RANGE BETWEEN INTERVAL "
+            f"({minutes * 60_000_000 - 1}) MICROSECOND PRECEDING AND CURRENT ROW)")
+
+
+_PFEATURES = ",\n".join(
+    f"    avg(flux_log) {_pframe(w)} AS flux_log_mean_{w}min,\n"
+    f"    stddev_samp(flux_log) {_pframe(w)} AS flux_log_std_{w}min"
+    for w in DEFAULT_WINDOWS_MIN)
+
+FEATURES_LABELS_BY_PLATFORM_SQL = (
+    "WITH" + MEASURE_CTE + "," + PLATFORM_SERIES_CTE + "," + REPORT_EVENTS_CTE + ","
+    + SERVICE_EVENTS_CTE + "," + COMBINED_CATALOGUE_CTE + f""",
+p_rolled AS (
+  SELECT platform, time, flux_log,
+{_PFEATURES}
+  FROM platform_series
+),
+p_kept AS (SELECT * FROM p_rolled WHERE flux_log_std_15min IS NOT NULL),
+p_prev AS (SELECT *, lag(time) OVER (PARTITION BY platform ORDER BY time) AS p FROM p_kept),
+p_aligned AS (
+  SELECT k.*, CASE WHEN c.datetime IS NOT NULL AND (k.p IS NULL OR c.datetime >= k.p)
+              THEN {CLASS_RANK_SQL.format(c="c.class")} ELSE 0 END AS aligned
+  FROM p_prev k ASOF LEFT JOIN catalogue c ON k.time >= c.datetime
+)
+SELECT platform, time, flux_log, {", ".join(feature_columns())},
+       max(aligned) OVER (PARTITION BY platform ORDER BY time RANGE BETWEEN CURRENT ROW AND
+                          INTERVAL ({LABEL_HORIZON_MIN * 60_000_000 - 1}) MICROSECOND FOLLOWING)
+         AS label
+FROM p_aligned""")
+
+STAGE_COUNTS_SQL = _ALL_CTES + r"""
+SELECT 'report_events' AS stage, count(*) AS n FROM report_events
+UNION ALL SELECT 'hek_events', count(*) FROM service_events
+UNION ALL SELECT 'combined', (SELECT count(*) FROM report_events) + (SELECT count(*) FROM service_events)
+UNION ALL SELECT 'deduplicated', count(*) FROM catalogue
+UNION ALL SELECT 'flux_minutes', count(*) FROM clean_flux
+UNION ALL SELECT 'training_rows', count(*) FROM labelled
+UNION ALL SELECT 'hek_year_' || substr(event_peaktime, 1, 4), count(*) FROM hek_events
+  WHERE event_type = 'FL' AND fl_goescls IS NOT NULL AND fl_goescls >= 'A0.1'
+    AND regexp_full_match(event_peaktime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') >= TIMESTAMP '2018-01-01 00:00:00'
+    AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') < CAST(current_date AS TIMESTAMP)
+  GROUP BY 1"""

@@ -18,21 +18,25 @@ def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    """Plain Python value: None for any missing marker, datetime for dates, tuples for arrays."""
+    import datetime as dt
+
+    import numpy as np
+
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            return v
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in list(v))
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
