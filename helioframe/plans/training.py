@@ -322,3 +322,10 @@ UNION ALL SELECT 'hek_year_' || substr(event_peaktime, 1, 4), count(*) FROM hek_
     AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') >= TIMESTAMP '2018-01-01 00:00:00'
     AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') < CAST(current_date AS TIMESTAMP)
   GROUP BY 1"""
+
+
+def export_training_table_partitioned_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the partitioned training table into a fresh run folder and read it back."""
+    from .workspace import run_folder
+
+    return export_training_table_partitioned(spark, root, run_folder(spark, "training-export"))

@@ -187,3 +187,13 @@ def hek_repeated_events(hek: DataFrame) -> DataFrame:
             .filter(F.col("n_rows") >= 2)
             .select("event_id", "n_rows", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"),
                     "first_row_no"))
+
+
+def quarantine_hek_rows(hek: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write unfit event rows with their reason to ``quarantine_path`` and return the others
+    unchanged."""
+    from .sinks import quarantine
+
+    annotated = annotate_hek_rows(hek)
+    quarantine(annotated.select("row_no", "reason"), "reason", quarantine_path)
+    return hek_valid_rows(hek)

@@ -141,3 +141,15 @@ def report_file_summary(lines: DataFrame) -> DataFrame:
                  F.count(F.when(read & F.col("reason").isNull(), 1)).alias("events"),
                  F.count(F.when(F.col("considered") & F.col("reason").isNotNull(), 1))
                  .alias("rejected")))
+
+
+def quarantine_report_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the considered lines that yield no event, with their reason and text, to
+    ``quarantine_path``; return the parsed events."""
+    from .sinks import quarantine
+
+    parsed = annotate_report_lines(lines).filter(F.col("considered"))
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
+    quarantine(rejected.join(lines.dropDuplicates(["file_path", "line_no"]),
+                             ["file_path", "line_no"]), "reason", quarantine_path)
+    return parsed.filter(F.col("reason").isNull()).select("file_path", "line_no", "datetime", "class")

@@ -47,3 +47,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def quarantine(rows: DataFrame, reason_col: str, path: str) -> None:
+    """Write the rows that carry a reason to their own Parquet table at ``path``, overwriting."""
+    from pyspark.sql import functions as F
+
+    write_parquet(rows.filter(F.col(reason_col).isNotNull()), path)

@@ -123,3 +123,28 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert other == utc
+
+
+def test_partitioned_export_reads_back_by_month(spark, scratch):
+    target = os.path.join(scratch, "export")
+    rows = training.export_training_table_partitioned(spark, _root(), target)
+    _same(rows, training.partitioned_training_rows(training.features_labels(spark, _root())))
+    one = rows.select("year", "month").distinct().orderBy("year", "month").first()
+    part = spark.read.parquet(os.path.join(target, f"year={one['year']}", f"month={one['month']}"))
+    expected = rows.filter((rows.year == one["year"]) & (rows.month == one["month"]))
+    assert part.count() == expected.count()
+
+
+def test_quarantine_tables(spark, scratch):
+    from helioframe.sources import hek, reports
+    from helioframe.sources.tables import read_table
+
+    lines = read_table(spark, _root(), "report_lines")
+    q = os.path.join(scratch, "q-lines")
+    events = reports.quarantine_report_lines(lines, q)
+    assert spark.read.parquet(q).count() == reports.noaa_line_rejects(lines).count()
+    assert events.count() == reports.scan_noaa_reports(lines).count()
+    h = read_table(spark, _root(), "hek_events")
+    qh = os.path.join(scratch, "q-hek")
+    valid = hek.quarantine_hek_rows(h, qh)
+    assert spark.read.parquet(qh).count() + valid.count() == h.count()
