@@ -22,7 +22,7 @@ def union_sources(reports: DataFrame, service: DataFrame) -> DataFrame:
     return r.unionByName(s)
 
 
-def priority(df: DataFrame) -> F.Column:
+def priority() -> F.Column:
     """Ordering that puts the preferred event first: highest rank, then source, file, line."""
     return F.struct((-class_rank("class")).alias("r"), F.col("source"),
                     F.col("file_path"), F.col("seq"))
@@ -34,5 +34,5 @@ def dedup_by_priority(events: DataFrame) -> DataFrame:
     A partial aggregate keeps one candidate per datetime on each task before the shuffle, so a
     datetime claimed by very many events costs no more than any other.
     """
-    kept = F.min_by(F.col("class"), priority(events))
+    kept = F.min_by(F.col("class"), priority())
     return events.groupBy("datetime").agg(kept.alias("class"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.flare import class_letter, class_rank
@@ -91,15 +91,14 @@ def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Peak times claimed by two or more events before the merge."""
     reports, service = catalogue_inputs(spark, root)
     events = union_sources(reports, service).withColumn("_rank", class_rank("class"))
-    best = F.min_by(F.struct("class", "_rank"), priority(events))
+    best = F.min_by(F.struct("class", "_rank"), priority())
     grouped = events.groupBy("datetime").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("source") == 1, 1)).alias("n_report"),
         F.count(F.when(F.col("source") == 2, 1)).alias("n_hek"),
         F.sort_array(F.collect_list("class")).alias("classes"),
         best.alias("_best"),
-        F.max("_rank").alias("_top"),
-        F.count(F.lit(1)).alias("_n"))
+        F.max("_rank").alias("_top"))
     # The kept event holds the top rank; a tie means another event shares it.
     ties = events.groupBy("datetime", "_rank").agg(F.count(F.lit(1)).alias("_same"))
     out = grouped.filter(F.col("n_events") >= 2).join(

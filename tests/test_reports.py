@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from helioframe.sources import reports as rep
 
 PATH = "/archive/raw/flare_catalogue/goes-xrs-report_2015.txt"
@@ -90,4 +88,3 @@ def test_select_report_files(spark):
     got = {r["file_path"]: r["year"] for r in rep.select_report_files(df).collect()}
     assert got == {"/a/goes-xrs-report_2021.txt": 2021, "/a/GOES-XRS-REPORT_2022.txt": 2022,
                    "/a/goes-xrs-report_latest.txt": None}
-    assert F is not None
