@@ -32,10 +32,16 @@ def build_training_table(series: DataFrame, catalogue: DataFrame, keys: Sequence
                          horizon_min: int = LABEL_HORIZON_MIN,
                          bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Features of the kept rows plus ``label``: the strongest aligned rank ahead."""
+    from concurrent.futures import ThreadPoolExecutor
+
     keys = list(keys)
-    kept = materialize(kept_rows(series, keys))
-    aligned = _align(kept, materialize(catalogue), keys=keys,
-                     bucket_us=bucket_us).drop("aligned_from")
+    # The catalogue does not depend on the series: compute both at once so their (small)
+    # stages share the cluster instead of running one after the other.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        events = pool.submit(materialize, catalogue)
+        kept = materialize(kept_rows(series, keys))
+        events = events.result()
+    aligned = _align(kept, events, keys=keys, bucket_us=bucket_us).drop("aligned_from")
     labelled = forward_max(aligned, "aligned", [horizon_min], ["label"], keys=keys,
                            bucket_us=bucket_us)
     return labelled.select(*keys, *TRAINING_COLUMNS, "label")
