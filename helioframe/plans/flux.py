@@ -536,3 +536,27 @@ SELECT file_path, platform, coverage_start, coverage_end FROM archive_files
 WHERE instrument = 'XRS' AND suffix(file_path, '.nc')
   AND coverage_start <= TIMESTAMP '2025-07-26 00:00:00'
   AND coverage_end >= TIMESTAMP '2012-01-01 00:00:00'"""
+
+_SERIES_CTE_NAMES = ("measures", "valued", "firsts", "bins", "grid", "dense", "anchored",
+                     "interpolated", "clean_flux")
+
+
+def clean_series_ctes(prefix: str, samples_table: str) -> str:
+    """The merged-series fragments with every name prefixed, reading ``samples_table``."""
+    import re
+
+    text = MEASURE_CTE + "," + FIRST_PER_TIME_CTE + "," + CLEAN_FLUX_CTE
+    for name in _SERIES_CTE_NAMES:
+        text = re.sub(rf"\b{name}\b", f"{prefix}{name}", text)
+    return text.replace("FROM flux_samples s", f"FROM {samples_table} s")
+
+
+MINUTES_CHANGED_BY_LATE_FILES_SQL = ("WITH early_samples AS (SELECT * FROM flux_samples "
+                                     "WHERE file_path IN (SELECT file_path FROM archive_files "
+                                     "WHERE modified_at < TIMESTAMP '2022-07-01 00:00:00')),"
+                                     + clean_series_ctes("b_", "early_samples") + ","
+                                     + clean_series_ctes("a_", "flux_samples") + r"""
+SELECT coalesce(b.time, a.time) AS time, b.flux_log AS flux_log_before, a.flux_log AS flux_log_after
+FROM b_clean_flux b FULL JOIN a_clean_flux a ON a.time = b.time
+WHERE b.time IS NULL OR a.time IS NULL
+   OR abs(a.flux_log - b.flux_log) > 1e-9 * greatest(abs(a.flux_log), abs(b.flux_log))""")
