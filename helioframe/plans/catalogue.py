@@ -344,20 +344,21 @@ SELECT g.datetime, n_events, n_report, n_hek, classes, c.class AS kept_class,
        (SELECT count(*) FROM ev WHERE ev.datetime = g.datetime AND ev.rk = g.top) >= 2 AS rank_tie
 FROM g JOIN catalogue c USING (datetime)""")
 
-NOAA_LINE_REJECTS_SQL = r"""
-WITH lines AS (
+LINE_REASONS_CTE = r"""
+lr_lines AS (
   SELECT file_path, line_no, line,
-         regexp_extract(regexp_extract(file_path, '[^/]*$'), '([0-9]{4})', 1) AS ytxt
+         suffix(file_path, '.txt')
+           AND NOT (contains(lower(file_path), 'input-ytd') OR contains(lower(file_path), 'seldads')
+                    OR contains(lower(file_path), 'modified')) AS considered,
+         TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_path, '[^/]*$'), '([0-9]{4})', 1), '')
+                  AS INTEGER) AS y
   FROM report_lines
-  WHERE suffix(file_path, '.txt')
-    AND NOT (contains(lower(file_path), 'input-ytd') OR contains(lower(file_path), 'seldads')
-             OR contains(lower(file_path), 'modified'))
-), tok AS (
+), lr_tok AS (
   SELECT *, regexp_replace(line, '^{ws}+|{ws}+$', '', 'g') AS s,
-         regexp_extract_all(line, '{nws}+') AS t FROM lines
-), parts AS (
-  SELECT *, t[1] AS t0, t[2] AS t1, t[4] AS t3, TRY_CAST(NULLIF(ytxt, '') AS INTEGER) AS y FROM tok
-), checks AS (
+         regexp_extract_all(line, '{nws}+') AS t FROM lr_lines
+), lr_parts AS (
+  SELECT *, t[1] AS t0, t[2] AS t1, t[4] AS t3 FROM lr_tok
+), lr_checks AS (
   SELECT *,
     CASE WHEN length(t0) >= 7 THEN
            CASE WHEN regexp_full_match(substr(t0, 6, 2), '{int}')
@@ -370,9 +371,9 @@ WITH lines AS (
     CASE WHEN regexp_full_match(substr(t3, 3, 2), '{int}')
          THEN CAST(replace(substr(t3, 3, 2), '_', '') AS BIGINT) END AS mi,
     list_filter(t[5:], lambda x: regexp_full_match(x, '[ABCMX][0-9]*\.?[0-9]*'))[1] AS cls
-  FROM parts
-), reasons AS (
-  SELECT file_path, line_no,
+  FROM lr_parts
+), line_reasons AS (
+  SELECT file_path, line_no, considered, y,
     CASE WHEN y IS NULL THEN 'no_year'
          WHEN NOT regexp_matches(s, '^[1-9]') THEN 'not_data'
          WHEN len(t) < 6 THEN 'few_tokens'
@@ -380,7 +381,59 @@ WITH lines AS (
          WHEN hh IS NULL OR mi IS NULL OR hh NOT BETWEEN 0 AND 23 OR mi NOT BETWEEN 0 AND 59
            THEN 'bad_time'
          WHEN cls IS NULL THEN 'no_class' END AS reason
-  FROM checks
+  FROM lr_checks
+)""".replace("{ws}", _WS).replace("{nws}", _NWS).replace("{int}", _INT)
+
+NOAA_LINE_REJECTS_SQL = ("WITH" + LINE_REASONS_CTE
+                         + "\nSELECT file_path, line_no, reason FROM line_reasons"
+                         " WHERE considered AND reason IS NOT NULL")
+
+REPORT_FILE_SUMMARY_SQL = "WITH" + LINE_REASONS_CTE + r"""
+SELECT file_path, count(*) AS lines, bool_and(considered AND y IS NOT NULL) AS read,
+       min(y) AS year,
+       count(*) FILTER (WHERE considered AND y IS NOT NULL AND reason IS NULL) AS events,
+       count(*) FILTER (WHERE considered AND reason IS NOT NULL) AS rejected
+FROM line_reasons GROUP BY file_path"""
+
+SCAN_NOAA_REPORTS_YYMMDD_SQL = ("WITH" + REPORT_EVENTS_CTE + r""",
+yy_day AS (
+  SELECT *,
+    CASE WHEN length(t0) >= 7 THEN
+           CASE WHEN length(t0) >= 11 AND regexp_full_match(substr(t0, 6, 2), '[0-9]{2}')
+                 AND regexp_full_match(substr(t0, 8, 2), '[0-9]{2}')
+                 AND regexp_full_match(substr(t0, 10, 2), '[0-9]{2}') AND y >= 1
+                THEN CAST(try_strptime(printf('%04d-%s-%s', y, substr(t0, 8, 2), substr(t0, 10, 2)),
+                                       '%Y-%m-%d') AS DATE) END
+         WHEN d IS NOT NULL AND abs(d) < 3000000 AND y >= 1
+           THEN make_date(y, 1, 1) + CAST(d - 1 AS INTEGER) END AS ev_date
+  FROM rl_day
+)
+SELECT file_path, line_no,
+       CAST(ev_date AS TIMESTAMP) + to_minutes(CAST(hh * 60 + mi AS BIGINT)) AS datetime,
+       cls AS class
+FROM yy_day
+WHERE ev_date IS NOT NULL AND hh BETWEEN 0 AND 23 AND mi BETWEEN 0 AND 59 AND cls IS NOT NULL""")
+
+HEK_VALIDATION_SQL = r"""
+WITH marked AS (
+  SELECT *, min(row_no) OVER (PARTITION BY event_starttime, event_peaktime, event_endtime,
+                                           fl_goescls, ar_noaanum, event_coord1, event_coord2,
+                                           event_id, event_type, obs_instrument, event_channel)
+              AS first_row
+  FROM hek_events
+), reasons AS (
+  SELECT row_no,
+    CASE WHEN event_type IS DISTINCT FROM 'FL' THEN 'not_flare'
+         WHEN fl_goescls IS NULL THEN 'no_class'
+         WHEN NOT regexp_full_match(fl_goescls, '[ABCMX][0-9]*\.?[0-9]*') THEN 'bad_class'
+         WHEN event_peaktime IS NULL THEN 'no_peak'
+         WHEN NOT (regexp_full_match(event_peaktime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') IS NOT NULL) THEN 'bad_peak'
+         WHEN NOT coalesce(regexp_full_match(event_starttime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(event_starttime, '%Y-%m-%dT%H:%M:%S') IS NOT NULL, false) THEN 'bad_start'
+         WHEN NOT coalesce(regexp_full_match(event_endtime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(event_endtime, '%Y-%m-%dT%H:%M:%S') IS NOT NULL, false) THEN 'bad_end'
+         WHEN row_no > first_row THEN 'repeat' END AS reason
+  FROM marked
 )
-SELECT file_path, line_no, reason FROM reasons WHERE reason IS NOT NULL""".replace(
-    "{ws}", _WS).replace("{nws}", _NWS).replace("{int}", _INT)
+SELECT row_no, reason FROM reasons WHERE reason IS NOT NULL"""
