@@ -96,14 +96,20 @@ def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("source") == 1, 1)).alias("n_report"),
         F.count(F.when(F.col("source") == 2, 1)).alias("n_hek"),
-        F.sort_array(F.collect_list("class")).alias("classes"),
         best.alias("_best"),
         F.max("_rank").alias("_top"))
+    # Classes are counted per (datetime, class) first, so a peak time claimed by very many
+    # events gathers one entry per distinct class; repeats are expanded in the output row.
+    per_class = (events.groupBy("datetime", "class").agg(F.count(F.lit(1)).alias("_c"))
+                 .groupBy("datetime")
+                 .agg(F.sort_array(F.collect_list(F.struct("class", "_c"))).alias("_cs")))
+    classes = F.flatten(F.transform("_cs", lambda x: F.array_repeat(x["class"], x["_c"].cast("int"))))
+    grouped = grouped.join(per_class.select("datetime", classes.alias("classes")), "datetime")
     # The kept event holds the top rank; a tie means another event shares it.
     ties = events.groupBy("datetime", "_rank").agg(F.count(F.lit(1)).alias("_same"))
-    out = grouped.filter(F.col("n_events") >= 2).join(
-        ties, (grouped["datetime"] == ties["datetime"]) & (grouped["_top"] == ties["_rank"]))
-    return out.select(grouped["datetime"], "n_events", "n_report", "n_hek", "classes",
+    multi = grouped.filter(F.col("n_events") >= 2)
+    out = multi.join(ties, (multi["datetime"] == ties["datetime"]) & (multi["_top"] == ties["_rank"]))
+    return out.select(multi["datetime"], "n_events", "n_report", "n_hek", "classes",
                       F.col("_best.class").alias("kept_class"),
                       (F.col("_same") >= 2).alias("rank_tie"))
 
