@@ -153,3 +153,20 @@ def quarantine_report_lines(lines: DataFrame, quarantine_path: str) -> DataFrame
     quarantine(rejected.join(lines.dropDuplicates(["file_path", "line_no"]),
                              ["file_path", "line_no"]), "reason", quarantine_path)
     return parsed.filter(F.col("reason").isNull()).select("file_path", "line_no", "datetime", "class")
+
+
+def read_report_files(spark, paths: str | list[str]) -> DataFrame:
+    """Read raw report text files into ``file_path, line_no, line`` rows.
+
+    Each yearly file is small, so it is read whole (one row per file, files spread over
+    tasks) and split on universal newlines (\\r\\n, \\r or \\n), numbering lines from 0. A
+    final newline does not start an extra empty line.
+    """
+    files = (spark.read.text(paths, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
+    body = F.regexp_replace("value", r"(\r\n|\r|\n)$", "")
+    lines = files.select("file_path", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_no", "line"))
+    nonempty_file = F.length("value") > 0
+    return (lines.join(files.filter(nonempty_file).select("file_path"), "file_path", "left_semi")
+            .select(F.regexp_replace("file_path", "^file:", "").alias("file_path"),
+                    F.col("line_no").cast("long"), "line"))

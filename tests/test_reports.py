@@ -88,3 +88,20 @@ def test_select_report_files(spark):
     got = {r["file_path"]: r["year"] for r in rep.select_report_files(df).collect()}
     assert got == {"/a/goes-xrs-report_2021.txt": 2021, "/a/GOES-XRS-REPORT_2022.txt": 2022,
                    "/a/goes-xrs-report_latest.txt": None}
+
+
+def test_read_raw_report_files(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "raw-reports")
+    os.makedirs(folder)
+    # Report text made up for the test: a header, a data line, a CRLF line and a final newline.
+    with open(os.path.join(folder, "goes-xrs-report_2015.txt"), "w", newline="") as fh:
+        fh.write(":Product: test\n15 032 0100 0110 X2.0 G15\r\n15 033 0100 0110 M1.0 G15\n")
+    lines = rep.read_report_files(spark, folder)
+    got = sorted((os.path.basename(r["file_path"]), r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [("goes-xrs-report_2015.txt", 0, ":Product: test"),
+                   ("goes-xrs-report_2015.txt", 1, "15 032 0100 0110 X2.0 G15"),
+                   ("goes-xrs-report_2015.txt", 2, "15 033 0100 0110 M1.0 G15")]
+    events = rep.scan_noaa_reports(lines).collect()
+    assert sorted(r["class"] for r in events) == ["M1.0", "X2.0"]
