@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.flare import class_rank
+from ..functions.flare import class_rank, fill_and_cast
 from ..functions.time import US_PER_MINUTE, from_micros, to_micros
 from .buckets import BUCKET, DEFAULT_BUCKET_US, OWN, bucket_expr, with_halo
 
@@ -104,7 +104,7 @@ def forward_max(df: DataFrame, value_col: str, horizons_min: Sequence[int],
         width = h * US_PER_MINUTE
         lo, hi = (0, width - 1) if include_current else (1, width)
         frame = Window.partitionBy(*keys, BUCKET).orderBy("_t").rangeBetween(lo, hi)
-        cols[name] = F.coalesce(F.max(value_col).over(frame), F.lit(0)).cast("long")
+        cols[name] = fill_and_cast(F.max(value_col).over(frame))
     out = placed.withColumns(cols).filter(F.col(OWN))
     return out.select(*df.columns, *names)
 

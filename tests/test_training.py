@@ -57,12 +57,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("method", ["grouped", "window"])
 @pytest.mark.parametrize("bucket", BUCKETS)
 @pytest.mark.parametrize("events,timeline,aligned,label", CASES)
-def test_alignment_and_label(spark, bucket, events, timeline, aligned, label):
+def test_alignment_and_label(spark, bucket, events, timeline, aligned, label, method):
     tl = spark.createDataFrame([(_m(i),) for i in timeline], "time timestamp_ntz")
     out = align_events(tl, _cat(spark, events), bucket_us=bucket)
-    lab = forward_max(out, "aligned", [60], ["label"], bucket_us=bucket).collect()
+    lab = forward_max(out, "aligned", [60], ["label"], bucket_us=bucket, method=method).collect()
     got = {r["time"]: (r["aligned"], r["label"]) for r in lab}
     for i in timeline:
         a, lb = got[_m(i)]
