@@ -45,6 +45,8 @@ NOISE = set("""ad ads advert advertisement adverts aside banner breadcrumb bread
 #: Noise unless it belongs to an article, where it holds the title.
 PAGE_HEAD = {"header", "masthead"}
 
+HOST_SHARES = 64
+
 BLOCK = ArrayType(record(style="long", main="boolean", content="long"))
 
 
@@ -162,7 +164,11 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                 texts.append(" ".join(text for style, _, text in blocks if style not in low_styles))
             yield pa.array(texts, pa.string())
 
+    # The pages of a large host are split over shares, each of which gets the host's styles.
+    low = low.withColumn("share_of_styles", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    share = F.pmod(F.xxhash64(url_col, html_col), F.lit(HOST_SHARES)).cast("int")
     kept = [f"`{c}`" for c in pages.columns if c != "text"]
-    return (pages.withColumn("host_of_page", host)
-            .join(low, F.col("host_of_page") == F.col("host_of_styles"), "left")
+    return (pages.withColumns({"host_of_page": host, "share_of_page": share})
+            .join(low, (F.col("host_of_page") == F.col("host_of_styles"))
+                  & (F.col("share_of_page") == F.col("share_of_styles")), "left")
             .select(*kept, extract(html_col, "low_styles").alias("text")))
