@@ -83,7 +83,8 @@ def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
     labels = np.arange(len(both))
     rows = max(1, 2_000_000 // len(right))
     for at in range(0, len(left), rows):
-        apart = np.bitwise_count(left[at:at + rows, None] ^ right[None, :])
+        # Of signed numbers, only the bits of the absolute value would count.
+        apart = np.bitwise_count((left[at:at + rows, None] ^ right[None, :]).view(np.uint64))
         i, j = np.nonzero(apart <= radius)
         labels = _merge(labels, i + at, j + len(left))
     linked = np.flatnonzero(labels != np.arange(len(both)))
