@@ -167,8 +167,9 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     # The pages of a large host are split over shares, each of which gets the host's styles.
     low = low.withColumn("share_of_styles", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
     share = F.pmod(F.xxhash64(url_col, html_col), F.lit(HOST_SHARES)).cast("int")
-    kept = [f"`{c}`" for c in pages.columns if c != "text"]
-    return (pages.withColumns({"host_of_page": host, "share_of_page": share})
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "text"])
+    return (pages.select(row.alias("row"), F.col(html_col).alias("page"), host.alias("host_of_page"),
+                         share.alias("share_of_page"))
             .join(low, (F.col("host_of_page") == F.col("host_of_styles"))
                   & (F.col("share_of_page") == F.col("share_of_styles")), "left")
-            .select(*kept, extract(html_col, "low_styles").alias("text")))
+            .select("row.*", extract("page", "low_styles").alias("text")))

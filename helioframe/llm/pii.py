@@ -279,7 +279,8 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
     Of overlapping spans the first is replaced, and the rest of the others with it. Null stays null.
     """
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
-    text = F.col(text_col)
+    text = F.col("text")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
 
     def step(state: Column, span: Column) -> Column:
         gap = F.greatest(span["start"] - state["at"], F.lit(0)).cast("int")
@@ -294,6 +295,8 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
                                             F.array().cast("array<string>").alias("text")), step,
                          lambda s: F.concat(F.array_join(s["text"], ""), F.substring(
                              text, s["at"].cast("int") + 1, F.lit(2**31 - 1))))
-    return (with_personal_data(docs, model, text_col)
-            .withColumn(text_col, F.when(F.size("all_spans") > 0, masked).otherwise(text))
-            .select(*[f"`{c}`" for c in docs.columns]))
+    masked = F.when(F.size("all_spans") > 0, masked).otherwise(text)
+    return (with_personal_data(docs.select(row.alias("row"), F.col(text_col).alias("text")), model)
+            .withColumn("masked", masked)
+            .select(*["masked" if c == text_col else F.col("row")[c] for c in docs.columns])
+            .toDF(*docs.columns))
