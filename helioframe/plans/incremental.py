@@ -2,7 +2,8 @@
 
 Published tables are Parquet folders partitioned by a coarse time key (day for the log-flux
 series, month for the catalogue). A merge recomputes only what the increment can change and
-rewrites only the affected partitions, using Spark's dynamic partition overwrite:
+rewrites only the affected partitions. Each change is published as a whole (see
+:mod:`helioframe.sources.versions`), so a merge that stops can simply run again:
 
 * flux: the one-minute bins are kept as state. Bins of the minutes that hold samples of the
   increment are recomputed from every sample of those minutes (a late file can add samples
@@ -29,6 +30,7 @@ from ..operators.series import GAP_LIMIT, fill_gaps, log_series, minute_bins
 from ..session import materialize
 from ..sources import reports as rep
 from ..sources.tables import read_table
+from ..sources.versions import VersionedTable
 from .catalogue import service_events
 from .flux import valued_samples
 from .workspace import run_folder
@@ -36,19 +38,6 @@ from .workspace import run_folder
 DEFAULT_CUTOFF = _dt.datetime(2022, 7, 1)
 
 
-def _write_partitions(df: DataFrame, path: str, partition_col: str, replace_all: bool) -> None:
-    """Write ``df`` partitioned by ``partition_col``; replace only the partitions it holds
-    unless ``replace_all``."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "static" if replace_all else "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set(key, previous)
-
-
 class FluxTable:
     """A published log-flux table (partitioned by day) with its one-minute bin state, for one
     merged series or one series per value of ``keys``."""
@@ -56,31 +45,27 @@ class FluxTable:
     def __init__(self, folder: str, keys: tuple[str, ...] = ()):
         self.folder = folder
         self.keys = list(keys)
-        self.bins_path = os.path.join(folder, "minute_bins")
-        self.table_path = os.path.join(folder, "flux_log")
+        self.bins = VersionedTable(os.path.join(folder, "minute_bins"), "day")
+        self.table = VersionedTable(os.path.join(folder, "flux_log"), "day")
 
     def exists(self, spark: SparkSession) -> bool:
-        from ..sources.sinks import is_complete
-
-        return is_complete(spark, self.table_path)
+        return self.table.exists(spark)
 
     def create(self, samples: DataFrame, archive_files: DataFrame) -> None:
         bins = minute_bins(valued_samples(samples, archive_files), self.keys)
-        _write_partitions(bins.withColumn("day", F.floor(F.col("bin_us") / F.lit(86_400_000_000))),
-                          self.bins_path, "day", replace_all=True)
-        series = self._series(bins.sparkSession)
-        _write_partitions(series, self.table_path, "day", replace_all=True)
+        self.bins.write(bins.withColumn("day", F.floor(F.col("bin_us") / F.lit(86_400_000_000))))
+        self.table.write(self._series(bins.sparkSession))
 
     def _series(self, spark: SparkSession, limit: int = GAP_LIMIT) -> DataFrame:
-        bins = spark.read.parquet(self.bins_path).drop("day")
+        bins = self.read_bins(spark)
         out = log_series(fill_gaps(bins, self.keys, limit=limit), self.keys)
         return out.filter(F.col("flux_log").isNotNull()).withColumn("day", F.col("time").cast("date"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table_path).select(*self.keys, "time", "flux_log")
+        return self.table.read(spark).select(*self.keys, "time", "flux_log")
 
     def read_bins(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.bins_path).drop("day")
+        return self.bins.read(spark).drop("day")
 
     def merge(self, samples: DataFrame, archive_files: DataFrame, increment: DataFrame) -> None:
         """Merge ``increment`` (sample rows) given ``samples``, every sample old and new."""
@@ -90,26 +75,20 @@ class FluxTable:
         region = samples.withColumn("_m", minute).join(
             touched.withColumnRenamed("bin_us", "_m"), "_m", "left_semi").drop("_m")
         fresh = minute_bins(valued_samples(region, archive_files), self.keys)
-        old = spark.read.parquet(self.bins_path)
+        old = self.bins.read(spark)
         touched_days = touched.select(
             F.floor(F.col("bin_us") / F.lit(86_400_000_000)).alias("day")).distinct()
         kept = old.join(touched, "bin_us", "left_anti").join(touched_days, "day", "left_semi")
         day = F.floor(F.col("bin_us") / F.lit(86_400_000_000))
-        new_days = materialize(kept.drop("day").unionByName(fresh).withColumn("day", day))
-        _write_partitions(new_days, self.bins_path, "day", replace_all=False)
+        self.bins.write(kept.drop("day").unionByName(fresh).withColumn("day", day), touched_days)
 
-        series = self._series(spark)
-        published = spark.read.parquet(self.table_path)
+        series = materialize(self._series(spark))
+        published = self.table.read(spark)
         diff = (series.alias("n").join(published.alias("o"), [*self.keys, "time"], "full")
                 .filter(~F.col("n.flux_log").eqNullSafe(F.col("o.flux_log")))
                 .select(F.coalesce("n.day", "o.day").alias("day")).distinct())
-        emptied = diff.join(series.select("day").distinct(), "day", "left_anti")
-        if emptied.isEmpty():
-            changed = materialize(series.join(diff, "day", "left_semi"))
-            _write_partitions(changed, self.table_path, "day", replace_all=False)
-        else:
-            # A day lost all its rows; rewriting the whole (minute-level) table drops it.
-            _write_partitions(materialize(series), self.table_path, "day", replace_all=True)
+        changed = materialize(diff)
+        self.table.write(series.join(changed, "day", "left_semi"), changed)
 
 
 def upsert_clean_flux(spark: SparkSession, root: str,
@@ -131,26 +110,27 @@ class CatalogueTable:
     """A published catalogue partitioned by month."""
 
     def __init__(self, folder: str):
-        self.path = os.path.join(folder, "catalogue")
+        self.table = VersionedTable(os.path.join(folder, "catalogue"), "month")
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self.table.exists(spark)
 
     def create(self, events: DataFrame) -> None:
-        cat = dedup_by_priority(events).withColumn("month", month_start("datetime"))
-        _write_partitions(cat, self.path, "month", replace_all=True)
+        self.table.write(dedup_by_priority(events).withColumn("month", month_start("datetime")))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select("datetime", "class")
+        return self.table.read(spark).select("datetime", "class")
 
     def merge(self, events: DataFrame, increment: DataFrame) -> None:
         """Merge ``increment`` events given ``events``, every event old and new."""
         spark = events.sparkSession
         touched = materialize(increment.select("datetime").distinct())
         decided = dedup_by_priority(events.join(touched, "datetime", "left_semi"))
-        old = spark.read.parquet(self.path)
+        old = self.table.read(spark)
         months = touched.select(month_start("datetime").alias("month")).distinct()
         kept = old.join(months, "month", "left_semi").join(touched, "datetime", "left_anti")
-        rows = materialize(kept.drop("month").unionByName(decided)
-                           .withColumn("month", month_start("datetime")))
-        _write_partitions(rows, self.path, "month", replace_all=False)
+        rows = kept.drop("month").unionByName(decided).withColumn("month", month_start("datetime"))
+        self.table.write(rows, months)
 
 
 def _catalogue_events(lines: DataFrame, hek: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite")
+    # Partitions without new rows go too, whatever the session's overwrite mode is.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -22,7 +22,7 @@ from ..plans.training import build_training_table
 from ..plans.workspace import run_folder
 from ..session import materialize
 from ..sources import reports as rep
-from ..sources.sinks import exists, write_parquet
+from ..sources.sinks import write_parquet
 from ..sources.tables import read_table, table_path
 from .staging import StagedInput, read_stream, run_to_completion
 
@@ -108,7 +108,7 @@ class CatalogueStream:
                 increment = union_sources(
                     rep.scan_noaa_reports(spark.createDataFrame([], lines_schema)),
                     service_events(batch))
-            if not exists(spark, self.table.path):
+            if not self.table.exists(spark):
                 self.table.create(everything)
             else:
                 self.table.merge(everything, increment)
@@ -142,7 +142,7 @@ def stream_features_labels(spark: SparkSession, root: str, max_files: int | None
     training_path = os.path.join(folder, "training")
 
     def refresh() -> None:
-        if flux_job.table.exists(spark) and exists(spark, cat_job.table.path):
+        if flux_job.table.exists(spark) and cat_job.table.exists(spark):
             table = build_training_table(flux_job.table.read(spark), cat_job.table.read(spark))
             write_parquet(materialize(table), training_path, sort_by=("time",))
 
