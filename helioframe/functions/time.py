@@ -65,7 +65,7 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
 def parse_iso_seconds(text: Column | str) -> Column:
     """Parse ``YYYY-MM-DDTHH:MM:SS`` text strictly; anything else becomes null."""
     t = _col(text)
-    ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
 
     def part(pos: int, n: int) -> Column:
         return F.substring(t, pos, n).cast("int")

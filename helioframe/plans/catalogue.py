@@ -47,15 +47,15 @@ def select_observations(spark: SparkSession, root: str, start: _dt.datetime | No
 
 def fetch_flare_events(spark: SparkSession, root: str, start_year: int = 2018,
                        today: _dt.date | str | None = None,
-                       min_class: str = "A0.1") -> DataFrame:
+                       min_class: str = "A0.1", end_year: int | None = None) -> DataFrame:
     return hek_src.fetch_flare_events(read_table(spark, root, "hek_events"), start_year, today,
-                                      min_class)
+                                      min_class, end_year)
 
 
-def service_events(hek: DataFrame, today=None) -> DataFrame:
-    """Catalogue events of the event service as the merge reads them: fetched with the default
-    selection, then scanned."""
-    return hek_src.scan_hek_csv(hek_src.select_flare_events(hek, today=today))
+def service_events(hek: DataFrame) -> DataFrame:
+    """Catalogue events of the event service as the merge reads them. Rows count whatever the day
+    on which the job runs."""
+    return hek_src.scan_hek_csv(hek_src.select_flare_events(hek))
 
 
 def scan_hek_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -81,10 +81,14 @@ def catalogue_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     return rep.scan_noaa_reports(lines), service_events(hek)
 
 
+def merged_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """One event per exact peak time, keeping the highest-ranked class, in no order."""
+    return merge_catalogue(*catalogue_inputs(spark, root))
+
+
 def combine_catalogues(spark: SparkSession, root: str) -> DataFrame:
-    """One event per exact peak time, keeping the highest-ranked class."""
-    reports, service = catalogue_inputs(spark, root)
-    return merge_catalogue(reports, service)
+    """The merged catalogue in order of peak time."""
+    return merged_catalogue(spark, root).orderBy("datetime")
 
 
 def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +119,7 @@ def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flare_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
-    cat = combine_catalogues(spark, root)
+    cat = merged_catalogue(spark, root)
     return (cat.groupBy(month_start("datetime").alias("month"), class_letter("class").alias("letter"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -150,7 +154,7 @@ def _time_band_pairs(left: DataFrame, right: DataFrame, left_t: str, right_t: st
 def near_duplicate_events(spark: SparkSession, root: str, window_min: float = 5) -> DataFrame:
     """Pairs of merged catalogue events within ``window_min`` minutes of each other."""
     window_us = int(window_min * US_PER_MINUTE)
-    cat = combine_catalogues(spark, root)
+    cat = merged_catalogue(spark, root)
     a = cat.select(F.col("datetime").alias("earlier_time"), F.col("class").alias("earlier_class"))
     b = cat.select(F.col("datetime").alias("later_time"), F.col("class").alias("later_class"))
     pairs = _time_band_pairs(a, b, "earlier_time", "later_time", window_us)
@@ -239,7 +243,6 @@ service_events AS (
   WHERE event_type = 'FL' AND fl_goescls IS NOT NULL AND fl_goescls >= 'A0.1'
     AND regexp_full_match(event_peaktime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') >= TIMESTAMP '2018-01-01 00:00:00'
-    AND try_strptime(event_peaktime, '%Y-%m-%dT%H:%M:%S') < CAST(current_date AS TIMESTAMP)
 )"""
 
 COMBINED_CATALOGUE_CTE = r"""

@@ -15,9 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import to_micros
+from ..functions.time import US_PER_MINUTE, to_micros
 from ..session import materialize
-from .training import TRAINING_COLUMNS, features_labels
+from .training import LABEL_HORIZON_MIN, TRAINING_COLUMNS, features_labels
 
 FEATURES = TRAINING_COLUMNS[1:]
 # Rank from which a flare counts as an event to forecast (M class or stronger).
@@ -89,7 +89,8 @@ def forecast_flare_probability(spark: SparkSession, root: str) -> DataFrame:
     the model did not see."""
     table = materialize(features_labels(spark, root))
     cut = _split_time(table, HOLDOUT_FRACTION)
-    train = table.filter(to_micros("time") < F.lit(cut))
+    # A label looks ahead by the horizon, so the last minutes before the cut would leak.
+    train = table.filter(to_micros("time") < F.lit(cut - LABEL_HORIZON_MIN * US_PER_MINUTE))
     model = fit_classifier(train)
     scored = event_probability(model, table)
     return scored.select("time", "label", "p_event", "predicted_label",

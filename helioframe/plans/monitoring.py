@@ -1,8 +1,7 @@
 """Approximate monitoring statistics that stay cheap at any scale.
 
-Quantiles use Spark's streaming quantile sketch (``percentile_approx``) and distinct minute
-counts use HyperLogLog++ (``approx_count_distinct``); both are partial aggregates, so no group
-is ever gathered into one task.
+Quantiles use Spark's streaming quantile sketch (``percentile_approx``) and distinct minutes are
+counted in bitmaps; both are partial aggregates, so no group is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -10,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import US_PER_MINUTE, floor_micros, month_start, to_micros
+from ..functions.time import US_PER_MINUTE, month_start, to_micros
 from .flux import _measured, clean_flux_by_platform
 
 QUANTILE_LEVELS = (0.25, 0.5, 0.75, 0.99)
 # Sketch accuracy: the rank error of an estimate is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly (they are small).
-EXACT_BELOW = 2_000
 
 
 def approx_flux_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -33,18 +28,18 @@ def approx_flux_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_minutes(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated valid minutes per platform and month; small groups are counted exactly."""
-    m = _measured(spark, root).withColumns({
-        "month": month_start("time"),
-        "_bin": F.when(F.col("flux").isNotNull(), floor_micros(to_micros("time"), US_PER_MINUTE)),
-    })
-    est = m.groupBy("platform", "month").agg(
-        F.approx_count_distinct("_bin", DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("platform", "month")
-    exact = (m.filter(F.col("_bin").isNotNull()).join(small, ["platform", "month"], "left_semi")
-             .select("platform", "month", "_bin").distinct()
-             .groupBy("platform", "month").agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, ["platform", "month"], "left")
-    value = F.when(F.col("_est") < EXACT_BELOW, F.coalesce("_exact", F.lit(0))).otherwise(
-        F.col("_est"))
-    return out.select("platform", "month", value.cast("long").alias("minutes_est"))
+    """Minutes with a valid value, per platform and month.
+
+    A month's minutes fit two bitmaps of fixed size, so one pass over the samples is enough and
+    bitmaps are combined before the shuffle, whatever the number of samples.
+    """
+    month = month_start("time")
+    minute = F.floor((to_micros("time") - to_micros(month.cast("timestamp_ntz"))) / US_PER_MINUTE)
+    valid = F.when(F.col("flux").isNotNull(), minute)
+    seen = (_measured(spark, root)
+            .select("platform", month.alias("month"), valid.alias("minute"))
+            .groupBy("platform", "month", F.bitmap_bucket_number("minute").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("minute")).alias("bits")))
+    return (seen.groupBy("platform", "month")
+            .agg(F.sum(F.when(F.col("part").isNull(), 0).otherwise(F.bitmap_count("bits")))
+                 .alias("minutes_est")))

@@ -13,7 +13,7 @@ from ..session import materialize
 from ..operators.labels import align_events as _align, forward_max
 from ..operators.rolling import DEFAULT_WINDOWS_MIN, feature_columns, rolling_features as _rolling
 from .catalogue import (CLASS_RANK_SQL, COMBINED_CATALOGUE_CTE, REPORT_EVENTS_CTE,
-                        SERVICE_EVENTS_CTE, combine_catalogues)
+                        SERVICE_EVENTS_CTE, merged_catalogue)
 from .flux import (CLEAN_FLUX_CTE, FIRST_PER_TIME_CTE, MEASURE_CTE, PLATFORM_SERIES_CTE,
                    clean_flux, clean_flux_by_platform)
 
@@ -53,7 +53,7 @@ def rolling_features(spark: SparkSession, root: str) -> DataFrame:
 
 def timeline_aligned(spark: SparkSession, root: str) -> DataFrame:
     kept = materialize(kept_rows(clean_flux(spark, root)).select("time"))
-    return _align(kept, materialize(combine_catalogues(spark, root)))
+    return _align(kept, materialize(merged_catalogue(spark, root)))
 
 
 def align_events(spark: SparkSession, root: str) -> DataFrame:
@@ -82,17 +82,17 @@ def label_horizon_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def features_labels(spark: SparkSession, root: str) -> DataFrame:
     """The training table over the merged series and the merged catalogue."""
-    return build_training_table(clean_flux(spark, root), combine_catalogues(spark, root))
+    return build_training_table(clean_flux(spark, root), merged_catalogue(spark, root))
 
 
 def features_labels_by_platform(spark: SparkSession, root: str) -> DataFrame:
     return build_training_table(clean_flux_by_platform(spark, root),
-                                combine_catalogues(spark, root), keys=["platform"])
+                                merged_catalogue(spark, root), keys=["platform"])
 
 
 def event_alignment_delay(spark: SparkSession, root: str) -> DataFrame:
     """First timeline row each catalogue event marks, and its delay from the event."""
-    cat = combine_catalogues(spark, root)
+    cat = merged_catalogue(spark, root)
     marked = (timeline_aligned(spark, root).filter(F.col("aligned_from").isNotNull())
               .groupBy(F.col("aligned_from").alias("datetime"))
               .agg(F.min("time").alias("marked_time")))
@@ -103,7 +103,7 @@ def event_alignment_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def flare_peak_flux(spark: SparkSession, root: str, half_window_min: int = 30) -> DataFrame:
     """Highest log flux within ``half_window_min`` of each catalogue event's peak time."""
-    cat = combine_catalogues(spark, root)
+    cat = merged_catalogue(spark, root)
     series = clean_flux(spark, root)
     half = half_window_min * US_PER_MINUTE
     # Each event is copied to the minutes of its window; the window holds at most

@@ -9,6 +9,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,16 +34,13 @@ def materialize(df):
     """Compute ``df`` once and cut its lineage, for intermediates that later steps read more
     than once (minute bins, kept training rows, the catalogue).
 
-    With a shared checkpoint folder the rows are written there by a reliable checkpoint, which
-    survives the loss of any executor; without one they are persisted to memory and disk.
+    The rows are written to the shared folder named by ``spark.checkpoint.dir``, which must be set,
+    so they survive the loss of any executor.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    folder = checkpoint_dir(spark)
-    if folder and sc.getCheckpointDir() is None:
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = checkpoint_dir(df.sparkSession)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; it names the shared checkpoint folder")
         sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)

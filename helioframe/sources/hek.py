@@ -36,6 +36,10 @@ EXPECTED_COLUMNS = tuple(f.name for f in EXPECTED_SCHEMA.fields)
 # Marker a CSV read gives quoted empty fields, so they stay distinct from nulls.
 _EMPTY_MARK = "\u0000"
 
+# Quotes are doubled inside quoted values; white space is part of a value.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
 DEFAULT_START_YEAR = 2018
 DEFAULT_MIN_CLASS = "A0.1"
 
@@ -57,49 +61,52 @@ def conform_schema(df: DataFrame, schema: StructType = EXPECTED_SCHEMA,
     return df.select(*cols)
 
 
-def _today(today: _dt.date | str | None) -> _dt.date:
-    if today is None:
-        return _dt.date.today()
+def fetch_end(today: _dt.date | str | None = None, end_year: int | None = None) -> _dt.date:
+    """The day before which events are fetched: the run date, or the end of ``end_year`` if that
+    is earlier."""
     if isinstance(today, str):
-        return _dt.date.fromisoformat(today)
-    return today
+        today = _dt.date.fromisoformat(today)
+    today = today or _dt.date.today()
+    return today if end_year is None else min(today, _dt.date(end_year + 1, 1, 1))
 
 
 def select_flare_events(hek: DataFrame, start_year: int = DEFAULT_START_YEAR,
-                        today: _dt.date | str | None = None,
+                        until: _dt.date | None = None,
                         min_class: str = DEFAULT_MIN_CLASS) -> DataFrame:
-    """Flare rows of the year range above ``min_class``, conformed, keeping ``row_no``.
+    """Flare rows of the time range above ``min_class``, conformed, keeping ``row_no``.
 
-    The time range runs from 1 January of ``start_year`` to midnight of ``today`` (exclusive);
-    the class test compares text in binary order, as the event service does.
+    The time range runs from 1 January of ``start_year`` to midnight of ``until`` (exclusive), or
+    has no end; the class test compares text in binary order, as the event service does.
     """
     start = _dt.datetime(start_year, 1, 1)
-    end = _dt.datetime.combine(_today(today), _dt.time())
     peak = parse_iso_seconds(F.col("event_peaktime"))
     lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
-    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     keep = ((F.col("event_type") == "FL") & F.col("fl_goescls").isNotNull()
-            & (F.col("fl_goescls") >= F.lit(min_class)) & (peak >= lo) & (peak < hi))
+            & (F.col("fl_goescls") >= F.lit(min_class)) & (peak >= lo))
+    if until is not None:
+        keep &= peak < F.lit(f"{until.isoformat()} 00:00:00").cast("timestamp_ntz")
     return conform_schema(hek.filter(F.coalesce(keep, F.lit(False))), keep=("row_no",))
 
 
 def fetch_flare_events(hek: DataFrame, start_year: int = DEFAULT_START_YEAR,
                        today: _dt.date | str | None = None,
-                       min_class: str = DEFAULT_MIN_CLASS) -> DataFrame:
-    """The eleven expected columns of the selected flare rows."""
-    return select_flare_events(hek, start_year, today, min_class).select(*EXPECTED_COLUMNS)
+                       min_class: str = DEFAULT_MIN_CLASS, end_year: int | None = None) -> DataFrame:
+    """The eleven expected columns of the flare rows from ``start_year`` through ``end_year``, up
+    to the run date."""
+    selected = select_flare_events(hek, start_year, fetch_end(today, end_year), min_class)
+    return selected.select(*EXPECTED_COLUMNS)
 
 
 def write_event_csv(selected: DataFrame, path: str) -> None:
     """Write selected rows as one CSV file with a header, in row order, overwriting ``path``.
 
-    The event list is small (thousands of flares a year), so the rows are range-sorted in
-    parallel and only the final file is written by a single task. Nulls are written empty and
-    empty strings quoted, so reading the file back restores both.
+    The event list is small (thousands of flares a year), so a single task sorts and writes it.
+    Nulls are written empty and empty strings quoted, and outer spaces, quotes, backslashes and line
+    breaks are kept, so reading the file back restores every value.
     """
     ordered = selected.orderBy("row_no") if "row_no" in selected.columns else selected
-    (ordered.select(*EXPECTED_COLUMNS).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("emptyValue", '""').csv(path))
+    (ordered.select(*EXPECTED_COLUMNS).coalesce(1).write.mode("overwrite").options(**CSV_FORMAT)
+     .option("emptyValue", '""').csv(path))
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -108,7 +115,7 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns that the file lacks are absent from the result. The file is a single part, so the
     scan order (file, then offset) is the row order.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
+    raw = (spark.read.options(**CSV_FORMAT).option("inferSchema", False).option("multiLine", True)
            .option("enforceSchema", False).option("emptyValue", _EMPTY_MARK).csv(path))
     # Quoted empty fields come back as the marker (unquoted ones as null); restore them.
     restored = raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)

@@ -54,7 +54,7 @@ def _date_doy(year: Column, t0: Column, t1: Column) -> Column:
     day = F.when(long_token, F.when(yy_ok, parse_integer(F.substring(t0, 8, 3))))
     day = day.otherwise(F.when(parse_integer(t0).isNotNull(), parse_integer(t1)))
     # Days far outside any representable year cannot form a date.
-    day = F.when(F.abs(day) <= 4_000_000, day)
+    day = F.when(day.between(-4_000_000, 4_000_000), day)
     jan1 = F.make_date(year, F.lit(1), F.lit(1))
     date = F.date_add(jan1, (day - 1).cast("int"))
     return F.when((year >= 1) & (F.year(date) >= 1) & (F.year(date) <= 9999), date)

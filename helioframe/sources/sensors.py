@@ -41,24 +41,16 @@ def measure_value(measure: Column | str = "measure") -> Column:
     return nan_to_null(value)
 
 
-# Largest file listing (rows) that is broadcast to the sample scan; beyond it both sides are
-# shuffled by file path.
-MAX_BROADCAST_FILES = 1_000_000
-
-
 def with_measure(samples: DataFrame, archive_files: DataFrame, how: str = "inner") -> DataFrame:
     """Samples joined to their file's measure, with ``flux`` holding the measure's value.
 
-    The listing has one row per file (two short columns here). Its row count is checked first:
-    up to ``MAX_BROADCAST_FILES`` it is broadcast, so the samples are joined where they are
-    read and cross the network only once, by minute, afterwards; a larger listing is joined
-    by shuffling both sides.
+    The listing has one row per file (two short columns here). Spark broadcasts it while its size
+    in bytes is below the session's threshold, so the samples are joined where they are read; a
+    larger listing is joined by shuffling both sides.
     """
     measures = resolve_measure(archive_files)
     if how == "inner":
         measures = measures.filter(F.col("measure").isNotNull())
-    if measures.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        measures = F.broadcast(measures)
     joined = samples.join(measures, "file_path", how)
     return joined.withColumn("flux", measure_value("measure"))
 

@@ -1,10 +1,12 @@
 """Catalogue merge and event-service rules, on rows made up for the test."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from helioframe.operators.catalogue import dedup_by_priority, union_sources
+from helioframe.plans.catalogue import service_events
 from helioframe.sources import hek
 
 T = dt.datetime
@@ -57,10 +59,10 @@ def test_fetch_selection(spark):
                       ("2021-05-01T00:00:00", "C9.9", "FL"), ("2021-05-01T00:00:00", "X10.0", "FL"),
                       ("2021-05-01T00:00:00", "M5.0", "AR"), (None, "M5.0", "FL"),
                       ("2017-12-31T23:59:59", "M5.0", "FL"), ("2021-05-01T25:00:00", "M5.0", "FL")])
-    got = hek.select_flare_events(df, start_year=2018, today="2022-01-01", min_class="M1.0")
+    got = hek.select_flare_events(df, start_year=2018, until=dt.date(2022, 1, 1), min_class="M1.0")
     assert sorted(r["row_no"] for r in got.collect()) == [0, 1, 3]
     # Classes compare as text, so X10.0 sorts below X2.0.
-    high = hek.select_flare_events(df, start_year=2018, today="2022-01-01", min_class="X2.0")
+    high = hek.select_flare_events(df, start_year=2018, until=dt.date(2022, 1, 1), min_class="X2.0")
     assert sorted(r["row_no"] for r in high.collect()) == [1]
     out = hek.fetch_flare_events(df, today="2022-01-01")
     assert list(out.columns) == list(hek.EXPECTED_COLUMNS)
@@ -85,17 +87,15 @@ def test_scan_missing_column_and_malformed(spark):
 
 
 def test_csv_round_trip(spark, scratch):
-    import os
-
     df = _hek(spark, [("2021-05-01T00:00:00", "M1.0", "FL"), ("2021-05-02T00:00:00", "", "FL"),
                       ("2021-05-03T00:00:00", None, "FL")])
-    sel = hek.select_flare_events(df, today="2022-01-01", min_class="")
+    sel = hek.select_flare_events(df, until=dt.date(2022, 1, 1), min_class="")
     path = os.path.join(scratch, "events.csv")
     hek.write_event_csv(sel, path)
     back = hek.read_event_csv(spark, path)
     rows = [(r["event_peaktime"], r["fl_goescls"]) for r in back.orderBy("row_no").collect()]
     assert rows == [("2021-05-01T00:00:00", "M1.0"), ("2021-05-02T00:00:00", "")]
-    empty = hek.select_flare_events(df, today="2000-01-01")
+    empty = hek.select_flare_events(df, until=dt.date(2000, 1, 1))
     hek.write_event_csv(empty, path)
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert text.strip().split(",")[0] == "event_starttime"
@@ -110,3 +110,28 @@ def test_validation_reasons(spark):
     got = {r["row_no"]: r["reason"] for r in hek.hek_validation(df.unionByName(copy)).collect()}
     assert got == {1: "not_flare", 2: "no_class", 3: "bad_class", 4: "no_peak", 5: "bad_peak",
                    6: "repeat"}
+
+
+def test_events_count_whatever_the_run_date(spark):
+    df = _hek(spark, [("2021-05-01T00:00:00", "M1.0", "FL"), ("2999-05-01T00:00:00", "M1.0", "FL")])
+    assert sorted(r["row_no"] for r in service_events(df).collect()) == [0, 1]
+    assert hek.fetch_flare_events(df).count() == 1
+    assert hek.fetch_flare_events(df, end_year=2020).count() == 0
+
+
+def test_times_are_strict(spark):
+    df = _hek(spark, [("2021-05-01T00:00:59", "M1.0", "FL"), ("2021-05-01T00:00:60", "M1.0", "FL"),
+                      ("2021-05-01T00:00:00\n", "M1.0", "FL")])
+    assert [r["row_no"] for r in hek.select_flare_events(df).collect()] == [0]
+    reasons = {r["row_no"]: r["reason"] for r in hek.hek_validation(df).collect()}
+    assert reasons == {1: "bad_peak", 2: "bad_peak"}
+
+
+def test_csv_keeps_every_value(spark, scratch):
+    """Spaces, quotes, separators and line breaks, made up for the test, come back unchanged."""
+    classes = ["M1.0 ", " M1.0", 'M"1"', "M\\", "M,1", "M\n1", 'M\\"', "\"M", "M\t"]
+    df = _hek(spark, [("2021-05-01T00:00:00", c, "FL") for c in classes])
+    path = os.path.join(scratch, "odd-events.csv")
+    hek.write_event_csv(hek.select_flare_events(df, min_class=""), path)
+    back = hek.read_event_csv(spark, path).orderBy("row_no")
+    assert [r["fl_goescls"] for r in back.collect()] == classes

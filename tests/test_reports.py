@@ -19,6 +19,7 @@ LINES = [
     ("31777150101 0100 0120 0110 c1 G15", "no_class"),
     (" 31777150101 0100 0120 0110 X1.0 G15  ", (dt.datetime(2015, 1, 10, 1, 10), "X1.0")),
     ("", "not_data"),
+    ("15 -9223372036854775808 0100 0110 A1 G15", "bad_date"),
     ("15 1_0 0100 0110 A1 G15", (dt.datetime(2015, 1, 10, 1, 10), "A1")),
 ]
 
