@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import json
 import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from .tasks import text_function
+from .tasks import record, text_function
 
 #: The rule of the rank files for cutting a text into the parts that are encoded separately.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -108,3 +110,22 @@ def decode_column(ids: Column, ranks_path: str | None = None) -> Column:
             yield pa.array([encoding.decode_bytes(x.values.to_numpy().tolist()) if x.is_valid
                             else b"" for x in batch], type=pa.binary())
     return decode(ids)
+
+
+def round_trip_digests(text: Column, ranks_path: str | None = None) -> Column:
+    """``(n_tokens, ids_sha256, decoded_sha256)`` of a text column: digests of its ids as
+    little-endian 32-bit numbers and of the bytes they decode to.
+
+    Ids are encoded, decoded and digested where they arise, so only digests leave the task.
+    """
+    def start():
+        encoding = load_encoding(ranks_path or tokenizer_file(MULTILINGUAL_RANKS))
+
+        def digests(text: str) -> tuple[int, str, str]:
+            ids = encode(encoding, text)
+            return (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+                    hashlib.sha256(encoding.decode_bytes(ids)).hexdigest())
+        return lambda texts: [digests(text) for text in texts]
+
+    kinds = record(n_tokens="long", ids_sha256="string", decoded_sha256="string")
+    return text_function(start, kinds)(text)

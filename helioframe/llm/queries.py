@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..plans.workspace import run_folder
 from ..sources.tables import table_path
@@ -63,16 +58,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    @F.arrow_udf(StringType())
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest()
-                         for x in ids])
-
-    encoded = _table(spark, root, "documents").select(
-        "doc_id", byte_bpe.encode_column(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          digest("ids").alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode_column(F.col("ids")), 256).alias("decoded_sha256"))
+    found = byte_bpe.round_trip_digests(F.col("text")).alias("found")
+    return _table(spark, root, "documents").select("doc_id", found).select("doc_id", "found.*")
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each text operator against a plain statement of its rules, on rows that the tests make up."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -162,6 +163,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     for row in rows:
         assert row.ids == whole.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
+    digests = table(spark, texts).select("text", byte_bpe.round_trip_digests(F.col("text")).alias("d"))
+    for row in digests.collect():
+        ids = whole.encode_ordinary(row.text or "")
+        assert tuple(row.d) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+                                hashlib.sha256((row.text or "").encode()).hexdigest())
 
 
 def test_long_runs_of_white_space_are_encoded():
