@@ -46,6 +46,17 @@ def floor_time(ts: Column | str, width_us: int) -> Column:
     return from_micros(floor_micros(to_micros(ts), width_us))
 
 
+def minute_start(ts: Column | str) -> Column:
+    """Microseconds since the epoch of the minute that holds a zone-less timestamp.
+
+    Reads the interval as whole minutes, several times faster than :func:`to_micros`. That drops
+    the part of a minute, which rounds times before 1970 up; these go one minute back.
+    """
+    minutes = (_col(ts) - _epoch()).cast("interval minute").cast("long")
+    start = minutes * F.lit(US_PER_MINUTE)
+    return F.when(from_micros(start) > _col(ts), start - F.lit(US_PER_MINUTE)).otherwise(start)
+
+
 def bucket_of(us: Column | str, width_us: int) -> Column:
     """Index of the ``width_us`` bucket that holds a microsecond time."""
     return F.floor(_col(us) / F.lit(width_us)).cast("long")

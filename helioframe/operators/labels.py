@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.flare import class_rank, fill_and_cast
@@ -81,24 +81,23 @@ def align_events(timeline: DataFrame, catalogue: DataFrame, keys: Sequence[str]
 def forward_max(df: DataFrame, value_col: str, horizons_min: Sequence[int],
                 names: Sequence[str], keys: Sequence[str] = (), time_col: str = "time",
                 include_current: bool = True, bucket_us: int = DEFAULT_BUCKET_US,
-                method: str = "grouped") -> DataFrame:
+                method: str = "marks") -> DataFrame:
     """Add, per horizon H, the maximum of ``value_col`` over ``[t, t + H)`` (or ``(t, t + H]``
-    when ``include_current`` is false), 0 when the frame is empty.
+    when ``include_current`` is false), 0 when the frame is empty. Values are at least 0.
 
-    Rows within the widest horizon after a bucket start are copied into the previous bucket
-    so each bucket's forward frames are complete. ``method="grouped"`` runs an online rolling
-    maximum over each (keys, bucket) group in a pandas task (linear in the rows);
-    ``method="window"`` uses Spark range frames (rows x horizon).
+    ``method="marks"`` copies the few rows above 0 to the minutes whose frames can reach them and
+    joins them to the rows of these minutes. ``method="window"`` uses Spark range frames over day
+    buckets (rows x horizon), for columns that are mostly above 0.
     """
     keys = list(keys)
-    widest = max(horizons_min) * US_PER_MINUTE
-    placed = with_halo(df.withColumn("_t", to_micros(time_col)), "_t", bucket_us,
-                       lookahead_us=widest)
-    if method == "grouped":
-        return _forward_max_grouped(df, placed, value_col, horizons_min, names, keys,
-                                    include_current)
+    if method == "marks":
+        marks = df.filter(F.col(value_col) > 0)
+        return strongest_ahead(df, marks, value_col, horizons_min, names, keys, time_col,
+                               include_current)
     if method != "window":
         raise ValueError(f"unknown method {method!r}")
+    placed = with_halo(df.withColumn("_t", to_micros(time_col)), "_t", bucket_us,
+                       lookahead_us=max(horizons_min) * US_PER_MINUTE)
     cols = {}
     for h, name in zip(horizons_min, names):
         width = h * US_PER_MINUTE
@@ -109,32 +108,34 @@ def forward_max(df: DataFrame, value_col: str, horizons_min: Sequence[int],
     return out.select(*df.columns, *names)
 
 
-def _forward_max_grouped(df: DataFrame, placed: DataFrame, value_col: str,
-                         horizons_min: Sequence[int], names: Sequence[str], keys: list[str],
-                         include_current: bool) -> DataFrame:
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    schema = StructType([*df.schema.fields, *[StructField(n, LongType()) for n in names]])
-    columns = list(df.columns)
-    spec = list(zip(horizons_min, names))
-    closed = "right" if include_current else "left"
-
-    def compute(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values("_t", kind="stable", ascending=False)
-        # Negated times increase along the reversed rows, so a trailing window over them is a
-        # forward window in time: (x - H, x] is [t, t + H) and [x - H, x) is (t, t + H].
-        index = pd.to_datetime(-pdf["_t"].to_numpy(), unit="us")
-        values = pd.Series(pdf[value_col].to_numpy(dtype="float64"), index=index)
-        own = pdf[OWN].to_numpy()
-        result = pdf.loc[own, columns].reset_index(drop=True)
-        for h, name in spec:
-            top = values.rolling(f"{h}min", min_periods=1, closed=closed).max()
-            result[name] = top.fillna(0).to_numpy()[own].astype("int64")
-        return result
-
-    return placed.groupBy(*keys, BUCKET).applyInPandas(compute, schema)
+def strongest_ahead(rows: DataFrame, marks: DataFrame, value_col: str,
+                    horizons_min: Sequence[int], names: Sequence[str], keys: Sequence[str] = (),
+                    time_col: str = "time", include_current: bool = True) -> DataFrame:
+    """Add to ``rows``, per horizon, the highest ``value_col`` of the ``marks`` ahead, or 0.
+
+    Frames are those of :func:`forward_max`. ``marks`` are few rows with the same keys and times.
+    """
+    keys = list(keys)
+    minute = bucket_expr("_t", US_PER_MINUTE)
+    reached = F.explode(F.sequence(minute - max(horizons_min), minute))
+    # A minute sees the marks of one horizon, at most one for each row and so few on a minute grid.
+    marks = (marks.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                          to_micros(time_col).alias("_t"), F.col(value_col).alias("_v"))
+             .select(*[f"_k_{k}" for k in keys], reached.alias("_minute_m"),
+                     F.struct(F.col("_t").alias("t"), F.col("_v").alias("v")).alias("_mark"))
+             .groupBy(*[f"_k_{k}" for k in keys], "_minute_m")
+             .agg(F.collect_set("_mark").alias("_marks")))
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    timed = rows.withColumn("_t", to_micros(time_col)).withColumn("_minute", minute)
+    joined = timed.join(marks, [F.col("_minute") == F.col("_minute_m"), *same], "left")
+
+    def highest(horizon_min: int) -> Column:
+        width = horizon_min * US_PER_MINUTE
+        lo, hi = (0, width - 1) if include_current else (1, width)
+        ahead = F.filter("_marks", lambda m: (m["t"] - F.col("_t")).between(lo, hi))
+        return fill_and_cast(F.array_max(F.transform(ahead, lambda m: m["v"])))
+
+    return joined.select(*rows.columns, *[highest(h).alias(n) for h, n in zip(horizons_min, names)])
 
 
 def forward_max_label(aligned: DataFrame, keys: Sequence[str] = (), time_col: str = "time",

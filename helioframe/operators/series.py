@@ -1,8 +1,7 @@
 """One-minute series from raw samples: dedup, binning, dense grid and short-gap fill.
 
-Raw samples are the only large input. They cross the network once: hashed by
-``(series keys, minute)``, which is enough for both the per-time dedup and the per-minute mean
-because a time lies inside its minute. Everything after that works on one row per minute.
+Raw samples are the only large input. They cross the network once, for the per-time dedup; the
+per-minute mean then gathers partial means. Everything after that works on one row per minute.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.flux import clipped_log10
-from ..functions.time import US_PER_MINUTE, floor_micros, from_micros, to_micros
+from ..functions.time import US_PER_MINUTE, floor_micros, from_micros, minute_start, to_micros
 from .buckets import DEFAULT_BUCKET_US, bucket_expr
 
 GAP_LIMIT = 5
@@ -37,15 +36,15 @@ def minute_bins(samples: DataFrame, keys: Sequence[str] = (),
     max_flux, n_raw_valid`` (valid samples before dedup, which decide whether a minute is
     occupied).
 
-    ``samples`` holds ``time``, ``flux`` (null for missing), ``file_path`` and ``row_no``. The
-    rows are hashed once by (keys, bin); the dedup by time and the mean by bin then run
-    inside each partition without another exchange.
+    ``samples`` holds ``time``, ``flux`` (null for missing), ``file_path`` and ``row_no``. Repeats
+    of a time are reduced before rows cross the network, and only partial means are gathered by
+    bin, so neither a stuck clock nor a crowded minute fills one task.
     """
     keys = list(keys)
-    with_bin = samples.withColumn("bin_us", floor_micros(to_micros("time"), step_us))
-    spread = with_bin.repartition(*[F.col(k) for k in keys], F.col("bin_us"))
+    start = (minute_start("time") if step_us == US_PER_MINUTE
+             else floor_micros(to_micros("time"), step_us))
     first = F.min_by(F.col("flux"), F.struct("file_path", "row_no"))
-    deduped = spread.groupBy(*keys, "bin_us", "time").agg(
+    deduped = samples.withColumn("bin_us", start).groupBy(*keys, "bin_us", "time").agg(
         first.alias("flux"), F.count("flux").alias("_raw_valid"))
     return deduped.groupBy(*keys, "bin_us").agg(
         F.avg("flux").alias("flux"),

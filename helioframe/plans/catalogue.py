@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.flare import class_letter, class_rank
-from ..functions.time import US_PER_MINUTE, month_start, to_micros, whole_seconds_between
+from ..functions.time import (US_PER_MINUTE, month_start, parse_iso_seconds, to_micros,
+                              whole_seconds_between)
 from ..operators.catalogue import dedup_by_priority, priority, union_sources
 from ..sources import hek as hek_src
 from ..sources import reports as rep
@@ -91,6 +92,16 @@ def combine_catalogues(spark: SparkSession, root: str) -> DataFrame:
     return merged_catalogue(spark, root).orderBy("datetime")
 
 
+def catalogue_end_times(spark: SparkSession, root: str) -> DataFrame:
+    """The merged catalogue with the start and end of each kept event, as its own source has them."""
+    span = ("start_time", "end_time")
+    hek = hek_src.select_flare_events(read_table(spark, root, "hek_events"))
+    service = hek_src.scan_hek_csv(hek, {c: parse_iso_seconds(F.col(f"event_{c.replace('_', '')}"))
+                                         for c in span})
+    reports = rep.report_event_spans(read_table(spark, root, "report_lines"))
+    return dedup_by_priority(union_sources(reports, service, span), span)
+
+
 def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Peak times claimed by two or more events before the merge."""
     reports, service = catalogue_inputs(spark, root)
@@ -164,20 +175,25 @@ def near_duplicate_events(spark: SparkSession, root: str, window_min: float = 5)
 
 
 def cross_match_report_hek(spark: SparkSession, root: str, window_min: float = 5) -> DataFrame:
-    """Nearest event-service flare within the window for each report event."""
+    """Nearest event-service flare within the window for each report event.
+
+    Distinct times are matched, of which a window holds a limited number, and report events then
+    look up their time. Of service rows at one time the first counts.
+    """
     window_us = int(window_min * US_PER_MINUTE)
     reports, service = catalogue_inputs(spark, root)
     r = reports.select("file_path", "line_no", F.col("datetime").alias("report_time"),
                        F.col("class").alias("report_class"))
-    h = service.select("row_no", F.col("datetime").alias("hek_time"),
-                       F.col("class").alias("hek_class"))
-    pairs = _time_band_pairs(r, h, "report_time", "hek_time", window_us)
+    h = (service.groupBy(F.col("datetime").alias("hek_time"))
+         .agg(F.min("row_no").alias("row_no"), F.min_by("class", "row_no").alias("hek_class")))
+    pairs = _time_band_pairs(r.select("report_time").distinct(), h, "report_time", "hek_time",
+                             window_us)
     dist = F.abs(to_micros("hek_time") - to_micros("report_time"))
-    best = (pairs.groupBy("file_path", "line_no")
+    best = (pairs.groupBy("report_time")
             .agg(F.min_by(F.struct("row_no", "hek_time", "hek_class"),
-                          F.struct(dist.alias("d"), F.col("hek_time"), F.col("row_no")))
+                          F.struct(dist.alias("d"), F.col("hek_time")))
                  .alias("m")))
-    out = r.join(best, ["file_path", "line_no"], "left")
+    out = r.join(best, "report_time", "left")
     offset = (to_micros("m.hek_time") - to_micros("report_time"))
     return out.select("file_path", "line_no", "report_time", "report_class",
                       F.col("m.row_no").alias("row_no"), F.col("m.hek_time").alias("hek_time"),

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ..functions.time import US_PER_MINUTE, month_start, to_micros, whole_seconds_between
 from ..operators.buckets import DEFAULT_BUCKET_US, bucket_expr
 from ..session import materialize
-from ..operators.labels import align_events as _align, forward_max
+from ..operators.labels import align_events as _align, forward_max, strongest_ahead
 from ..operators.rolling import DEFAULT_WINDOWS_MIN, feature_columns, rolling_features as _rolling
 from .catalogue import (CLASS_RANK_SQL, COMBINED_CATALOGUE_CTE, REPORT_EVENTS_CTE,
-                        SERVICE_EVENTS_CTE, merged_catalogue)
+                        SERVICE_EVENTS_CTE, catalogue_inputs, merge_catalogue, merged_catalogue,
+                        scan_noaa_reports_yymmdd)
 from .flux import (CLEAN_FLUX_CTE, FIRST_PER_TIME_CTE, MEASURE_CTE, PLATFORM_SERIES_CTE,
                    clean_flux, clean_flux_by_platform)
 
@@ -41,9 +42,9 @@ def build_training_table(series: DataFrame, catalogue: DataFrame, keys: Sequence
         events = pool.submit(materialize, catalogue)
         kept = materialize(kept_rows(series, keys))
         events = events.result()
-    aligned = _align(kept, events, keys=keys, bucket_us=bucket_us).drop("aligned_from")
-    labelled = forward_max(aligned, "aligned", [horizon_min], ["label"], keys=keys,
-                           bucket_us=bucket_us)
+    aligned = _align(kept.select(*keys, "time"), events, keys=keys, bucket_us=bucket_us)
+    labelled = strongest_ahead(kept, aligned.filter("aligned > 0"), "aligned", [horizon_min],
+                               ["label"], keys)
     return labelled.select(*keys, *TRAINING_COLUMNS, "label")
 
 
@@ -90,6 +91,19 @@ def features_labels_by_platform(spark: SparkSession, root: str) -> DataFrame:
                                 merged_catalogue(spark, root), keys=["platform"])
 
 
+def label_changes_from_report_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes whose label changes if the long layout's dates are read as calendar dates."""
+    kept = materialize(kept_rows(clean_flux(spark, root)).select("time"))
+    reports, service = catalogue_inputs(spark, root)
+    catalogues = {"label": reports, "label_calendar": scan_noaa_reports_yymmdd(spark, root)}
+    labelled = kept
+    for name, events in catalogues.items():
+        aligned = _align(kept, materialize(merge_catalogue(events, service)))
+        labelled = strongest_ahead(labelled, aligned.filter("aligned > 0"), "aligned",
+                                   [LABEL_HORIZON_MIN], [name])
+    return labelled.filter("label <> label_calendar")
+
+
 def event_alignment_delay(spark: SparkSession, root: str) -> DataFrame:
     """First timeline row each catalogue event marks, and its delay from the event."""
     cat = merged_catalogue(spark, root)
@@ -174,6 +188,43 @@ def export_training_table_partitioned(spark: SparkSession, root: str,
     return spark.read.parquet(target).select(*rows.columns)
 
 
+def write_platform_table(table: DataFrame, target: str) -> None:
+    """Replace the folder ``target`` with ``table``, partitioned by platform, year and month.
+
+    Folder names can't tell an empty platform from a missing one, so files keep the platform too, as
+    ``platform_text``.
+    """
+    from ..sources.sinks import write_parquet
+
+    rows = partitioned_training_rows(table).withColumn("platform_text", F.col("platform"))
+    write_parquet(rows, target, partition_by=("platform", "year", "month"))
+
+
+def read_platform_table(spark: SparkSession, target: str, platform: str | None = None) -> DataFrame:
+    """The rows of :func:`write_platform_table`, of one platform if given.
+
+    Platforms are read as text, whatever they look like, and only the chosen one's folders are read.
+    """
+    columns = "platform string, time timestamp_ntz, flux_log double, " + "".join(
+        f"{c} double, " for c in feature_columns()) + "label bigint, year int, month int"
+    rows = spark.read.schema(columns + ", platform_text string").parquet(target)
+    if platform is not None:
+        folder = None if platform in ("", "__HIVE_DEFAULT_PARTITION__") else platform
+        rows = rows.filter(F.col("platform").eqNullSafe(F.lit(folder))
+                           & (F.col("platform_text") == platform))
+    names = [c for c in rows.columns if c not in ("platform", "platform_text", "year", "month")]
+    return rows.select(F.col("platform_text").alias("platform"), *names, "year", "month")
+
+
+def training_table_by_platform_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """The per-platform training table, written to a fresh folder and read back."""
+    from .workspace import run_folder
+
+    target = run_folder(spark, "platform-training")
+    write_platform_table(features_labels_by_platform(spark, root), target)
+    return read_platform_table(spark, target)
+
+
 # Reference SQL (DuckDB): the flux and catalogue fragments followed by the training stage.
 
 

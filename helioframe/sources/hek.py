@@ -123,8 +123,8 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     return restored.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def scan_hek_csv(events: DataFrame) -> DataFrame:
-    """Catalogue events ``(row_no, datetime, class)`` of the event rows.
+def scan_hek_csv(events: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Catalogue events ``(row_no, datetime, class)`` of the event rows, and ``extra`` columns.
 
     A table lacking ``event_peaktime`` or ``fl_goescls`` gives an empty result; a malformed
     non-null peak time is an error.
@@ -138,7 +138,8 @@ def scan_hek_csv(events: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("malformed event_peaktime: "), text)).cast("timestamp_ntz"))
     return (events.select(F.col("row_no").cast("long").alias("row_no"),
                           checked.alias("datetime"),
-                          F.col("fl_goescls").cast("string").alias("class"))
+                          F.col("fl_goescls").cast("string").alias("class"),
+                          *[value.alias(name) for name, value in (extra or {}).items()])
             .filter(F.col("datetime").isNotNull() & F.col("class").isNotNull()))
 
 

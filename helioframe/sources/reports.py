@@ -73,8 +73,15 @@ def _date_yymmdd(year: Column, t0: Column, t1: Column) -> Column:
     return F.when(long_token, long_date).otherwise(_date_doy(year, t0, t1))
 
 
+def _clock_minutes(token: Column) -> Column:
+    """Minutes since midnight of an ``HHMM`` token, or null."""
+    hour, minute = parse_integer(F.substring(token, 1, 2)), parse_integer(F.substring(token, 3, 2))
+    return F.when(hour.between(0, 23) & minute.between(0, 59), (hour * 60 + minute).cast("int"))
+
+
 def annotate_report_lines(lines: DataFrame, date_mode: str = "doy") -> DataFrame:
-    """Parse every line, adding ``considered``, ``datetime``, ``class`` and ``reason``.
+    """Parse every line, adding ``considered``, ``datetime``, ``class``, ``reason`` and, in minutes
+    since midnight, ``start_clock`` and ``end_clock`` (the short layout has no end).
 
     ``considered`` marks lines of '.txt' files without an excluded substring. ``reason`` is
     null for lines that yield an event and otherwise names the first rule they fail. The
@@ -89,31 +96,30 @@ def annotate_report_lines(lines: DataFrame, date_mode: str = "doy") -> DataFrame
         report_year("file_path").alias("year"),
         trim_line("line").alias("_s"))
     stage2 = stage1.withColumn("_tok", tokenize_line("_s"))
-    t0, t1, t3 = F.get("_tok", 0), F.get("_tok", 1), F.get("_tok", 3)
+    t0, t1, t2, t3 = (F.get("_tok", k) for k in range(4))
     year = F.col("year")
     date = (_date_doy if date_mode == "doy" else _date_yymmdd)(year, t0, t1)
     stage3 = stage2.select(
         "file_path", "line_no", "considered", "year", "_s", F.size("_tok").alias("_n"),
         date.alias("_date"),
-        parse_integer(F.substring(t3, 1, 2)).alias("_hh"),
-        parse_integer(F.substring(t3, 3, 2)).alias("_mi"),
+        _clock_minutes(t3).alias("_peak"),
+        _clock_minutes(F.when(F.length(t0) >= 7, t1).otherwise(t2)).alias("start_clock"),
+        _clock_minutes(F.when(F.length(t0) >= 7, t2)).alias("end_clock"),
         first_class_token("_tok", 4).alias("_cls"))
-    hour, minute, cls = F.col("_hh"), F.col("_mi"), F.col("_cls")
-    time_ok = hour.between(0, 23) & minute.between(0, 59)
-    stamp = F.timestamp_add("MINUTE", (hour * 60 + minute).cast("int"),
-                            F.col("_date").cast("timestamp_ntz"))
+    cls = F.col("_cls")
+    stamp = F.timestamp_add("MINUTE", F.col("_peak"), F.col("_date").cast("timestamp_ntz"))
     reason = (F.when(year.isNull(), "no_year")
               .when(~F.substring("_s", 1, 1).isin(*"123456789"), "not_data")
               .when(F.col("_n") < MIN_TOKENS, "few_tokens")
               .when(F.col("_date").isNull(), "bad_date")
-              .when(~F.coalesce(time_ok, F.lit(False)), "bad_time")
+              .when(F.col("_peak").isNull(), "bad_time")
               .when(cls.isNull(), "no_class"))
     stage4 = stage3.withColumn("reason", reason)
     return stage4.select(
         "file_path", "line_no", "considered", "year",
         F.when(F.col("reason").isNull(), stamp).alias("datetime"),
         F.when(F.col("reason").isNull(), cls).alias("class"),
-        "reason")
+        "reason", "start_clock", "end_clock")
 
 
 def scan_noaa_reports(lines: DataFrame, date_mode: str = "doy") -> DataFrame:
@@ -123,6 +129,21 @@ def scan_noaa_reports(lines: DataFrame, date_mode: str = "doy") -> DataFrame:
             .select("file_path", "line_no", "datetime", "class"))
 
 
+def report_event_spans(lines: DataFrame) -> DataFrame:
+    """Flare events of the report lines with ``start_time`` and ``end_time``.
+
+    Lines hold clock times only. The start is the latest such time at or before the peak and the
+    end the earliest at or after it, so either may lie on a neighbouring day.
+    """
+    parsed = annotate_report_lines(lines).filter(F.col("considered") & F.col("reason").isNull())
+    peak = F.hour("datetime") * 60 + F.minute("datetime")
+    before = F.pmod(peak - F.col("start_clock"), F.lit(1440))
+    after = F.pmod(F.col("end_clock") - peak, F.lit(1440))
+    return parsed.select("file_path", "line_no", "datetime", "class",
+                         F.timestamp_add("MINUTE", -before, F.col("datetime")).alias("start_time"),
+                         F.timestamp_add("MINUTE", after, F.col("datetime")).alias("end_time"))
+
+
 def noaa_line_rejects(lines: DataFrame) -> DataFrame:
     """Considered lines that yield no event, with the first reason they fail."""
     parsed = annotate_report_lines(lines)

@@ -57,7 +57,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("method", ["grouped", "window"])
+@pytest.mark.parametrize("method", ["marks", "window"])
 @pytest.mark.parametrize("bucket", BUCKETS)
 @pytest.mark.parametrize("events,timeline,aligned,label", CASES)
 def test_alignment_and_label(spark, bucket, events, timeline, aligned, label, method):
