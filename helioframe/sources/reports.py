@@ -183,7 +183,7 @@ def read_report_files(spark, paths: str | list[str]) -> DataFrame:
     tasks) and split on universal newlines (\\r\\n, \\r or \\n), numbering lines from 0. A
     final newline does not start an extra empty line.
     """
-    files = (spark.read.text(paths, wholetext=True)
+    files = (spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
              .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
     body = F.regexp_replace("value", r"(\r\n|\r|\n)$", "")
     lines = files.select("file_path", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_no", "line"))

@@ -79,34 +79,44 @@ def select_observations(archive_files: DataFrame, start: _dt.datetime = DEFAULT_
             .select("file_path", "platform", "coverage_start", "coverage_end"))
 
 
-SAMPLE_SCHEMA = ("file_path string, row_no bigint, time timestamp_ntz, platform string, "
-                 "xrsa_flux float, xrsb_flux float, xrsb float, flux float")
+VARIABLES = ("xrsa_flux", "xrsb_flux", "xrsb", "flux")
+SAMPLE_COLUMNS = ("file_path", "row_no", "time", "platform", *VARIABLES)
+DECODED_SCHEMA = ("file_path string, row_no bigint, time timestamp_ntz, platform string, "
+                  "xrsa_flux float, xrsb_flux float, xrsb float, flux float, "
+                  "variables array<string>, problem string")
 
 Decoder = Callable[[bytes], "object"]
 
 
-def read_sensor_files(spark: SparkSession, paths: str | list[str], decoder: Decoder,
-                      platform_of: Callable[[str], str | None] | None = None) -> DataFrame:
-    """Decode raw sensor files into sample rows (the ``flux_samples`` layout).
+def decode_sensor_files(spark: SparkSession, paths: str | list[str], decoder: Decoder,
+                        platform_of: Callable[[str], str | None] | None = None,
+                        name_pattern: str = "*") -> DataFrame:
+    """Decode raw sensor files, in any sub-folder, into one row per file and one per sample.
 
     ``decoder(content)`` returns a pandas frame with a ``time`` column and any of the variable
-    columns; files it cannot decode (it raises) or that hold no rows contribute nothing. Files
-    are read with Spark's binary-file source, packed into tasks by size, and decoded in Arrow
-    batches, so parallelism follows the file count and no file passes through the driver.
+    columns. A file's own row has no ``row_no`` and holds its ``variables``, or in ``problem`` why it
+    has no samples. Files are read with Spark's binary-file source, packed into tasks by size, and
+    decoded in Arrow batches, so no file passes through the driver.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    variables = ("xrsa_flux", "xrsb_flux", "xrsb", "flux")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", name_pattern).load(paths).select("path", "content"))
 
     def decode(batches: Iterator) -> Iterator:
         import pandas as pd
 
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
+                frame, problem = None, None
                 try:
                     frame = decoder(bytes(content))
-                except Exception:
-                    continue
-                if frame is None or len(frame) == 0 or "time" not in frame:
+                except Exception as error:
+                    problem = f"{type(error).__name__}: {error}"
+                if problem is None and (frame is None or len(frame) == 0 or "time" not in frame):
+                    problem = "no samples"
+                held = [] if problem else [v for v in VARIABLES if v in frame]
+                yield pd.DataFrame({c: pd.Series([None], dtype=object) for c in SAMPLE_COLUMNS}
+                                   | {"file_path": [path], "variables": [held], "problem": [problem]})
+                if problem:
                     continue
                 out = pd.DataFrame({
                     "file_path": path,
@@ -114,9 +124,25 @@ def read_sensor_files(spark: SparkSession, paths: str | list[str], decoder: Deco
                     "time": pd.to_datetime(frame["time"]).astype("datetime64[us]"),
                     "platform": platform_of(path) if platform_of else None,
                 })
-                for name in variables:
+                for name in VARIABLES:
                     out[name] = (frame[name].astype("float32") if name in frame
                                  else pd.Series([None] * len(frame), dtype="float32"))
-                yield out
+                yield out.assign(variables=None, problem=None)
+
+    return files.mapInPandas(decode, DECODED_SCHEMA)
+
+
+def sensor_samples(decoded: DataFrame) -> DataFrame:
+    """The samples of decoded files, in the ``flux_samples`` layout."""
+    return decoded.filter(F.col("row_no").isNotNull()).select(*SAMPLE_COLUMNS)
 
-    return files.mapInPandas(decode, SAMPLE_SCHEMA)
+
+def sensor_listing(decoded: DataFrame) -> DataFrame:
+    """``file_path, variables, problem`` of each decoded file."""
+    return decoded.filter(F.col("row_no").isNull()).select("file_path", "variables", "problem")
+
+
+def read_sensor_files(spark: SparkSession, paths: str | list[str], decoder: Decoder,
+                      platform_of: Callable[[str], str | None] | None = None) -> DataFrame:
+    """The samples of raw sensor files; see :func:`decode_sensor_files` for their problems."""
+    return sensor_samples(decode_sensor_files(spark, paths, decoder, platform_of))

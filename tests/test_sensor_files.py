@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from helioframe.sources.sensors import read_sensor_files
+from helioframe.sources.sensors import decode_sensor_files, read_sensor_files, sensor_listing
 
 
 def _decode(content: bytes) -> pd.DataFrame:
@@ -35,3 +35,8 @@ def test_reader_decodes_and_skips_bad_files(spark, scratch):
         ("p2_d20210101.npz", 0, "p2")]
     assert rows[3][4] is not None and rows[3][3] is None
     assert dict(df.dtypes)["time"] == "timestamp_ntz"
+    listed = {os.path.basename(r["file_path"]): r for r in sensor_listing(
+        decode_sensor_files(spark, folder, _decode)).collect()}
+    assert listed["p2_d20210101.npz"]["variables"] == ["xrsb", "flux"]
+    assert listed["p1_d20210101.npz"]["problem"] is None
+    assert listed["broken.npz"]["problem"] and not listed["broken.npz"]["variables"]
