@@ -104,29 +104,22 @@ def catalogue_end_times(spark: SparkSession, root: str) -> DataFrame:
 
 def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Peak times claimed by two or more events before the merge."""
-    reports, service = catalogue_inputs(spark, root)
-    events = union_sources(reports, service).withColumn("_rank", class_rank("class"))
-    best = F.min_by(F.struct("class", "_rank"), priority())
-    grouped = events.groupBy("datetime").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(F.col("source") == 1, 1)).alias("n_report"),
-        F.count(F.when(F.col("source") == 2, 1)).alias("n_hek"),
-        best.alias("_best"),
-        F.max("_rank").alias("_top"))
     # Classes are counted per (datetime, class) first, so a peak time claimed by very many
     # events gathers one entry per distinct class; repeats are expanded in the output row.
-    per_class = (events.groupBy("datetime", "class").agg(F.count(F.lit(1)).alias("_c"))
-                 .groupBy("datetime")
-                 .agg(F.sort_array(F.collect_list(F.struct("class", "_c"))).alias("_cs")))
-    classes = F.flatten(F.transform("_cs", lambda x: F.array_repeat(x["class"], x["_c"].cast("int"))))
-    grouped = grouped.join(per_class.select("datetime", classes.alias("classes")), "datetime")
+    per_class = union_sources(*catalogue_inputs(spark, root)).groupBy("datetime", "class").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("source") == 1, 1)).alias("n_report"),
+        F.count(F.when(F.col("source") == 2, 1)).alias("n_hek"), F.min(priority()).alias("first"))
+    entry = F.struct("class", "n", class_rank("class").alias("rank"))
+    grouped = per_class.groupBy("datetime").agg(
+        F.sum("n").alias("n_events"), F.sum("n_report").alias("n_report"),
+        F.sum("n_hek").alias("n_hek"), F.min_by(entry, "first").alias("kept"),
+        F.sort_array(F.collect_list(entry)).alias("entries")).filter("n_events >= 2")
+    classes = F.flatten(F.transform("entries", lambda e: F.array_repeat(e["class"], e["n"].cast("int"))))
     # The kept event holds the top rank; a tie means another event shares it.
-    ties = events.groupBy("datetime", "_rank").agg(F.count(F.lit(1)).alias("_same"))
-    multi = grouped.filter(F.col("n_events") >= 2)
-    out = multi.join(ties, (multi["datetime"] == ties["datetime"]) & (multi["_top"] == ties["_rank"]))
-    return out.select(multi["datetime"], "n_events", "n_report", "n_hek", "classes",
-                      F.col("_best.class").alias("kept_class"),
-                      (F.col("_same") >= 2).alias("rank_tie"))
+    same = F.aggregate(F.filter("entries", lambda e: e["rank"] == F.col("kept.rank")),
+                       F.lit(0).cast("long"), lambda total, e: total + e["n"])
+    return grouped.select("datetime", "n_events", "n_report", "n_hek", classes.alias("classes"),
+                          F.col("kept.class").alias("kept_class"), (same >= 2).alias("rank_tie"))
 
 
 def flare_counts_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -162,37 +162,26 @@ def flux_value_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_by_platform_day(spark: SparkSession, root: str) -> DataFrame:
-    m = _measured(spark, root)
-    per_time = (m.groupBy("platform", "time")
-                .agg(F.count(F.lit(1)).alias("n"), F.count("flux").alias("v")))
-    # Per day: the rows (n), distinct times, nulls and minutes holding a valid value.
-    per_minute = (per_time.withColumn("_m", floor_micros(to_micros("time"), US_PER_MINUTE))
-                  .groupBy("platform", "_m")
-                  .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("times"),
-                       F.sum(F.col("n") - F.col("v")).alias("nulls"),
-                       F.max(F.col("v") > 0).alias("occ")))
-    daily = (per_minute.groupBy("platform", from_micros("_m").cast("date").alias("day"))
-             .agg(F.sum("n").cast("long").alias("samples"),
-                  F.sum("times").cast("long").alias("distinct_times"),
-                  F.sum("nulls").cast("long").alias("null_values"),
-                  F.count(F.when(F.col("occ"), 1)).alias("occupied_minutes")))
-    files = (m.select("platform", F.col("time").cast("date").alias("day"), "file_path")
-             .distinct().groupBy("platform", "day").agg(F.count(F.lit(1)).alias("files")))
-    return daily.join(files, ["platform", "day"]).select(
-        "platform", "day", "files", "samples", "distinct_times", "null_values",
-        "occupied_minutes")
+    """Files, samples, distinct times, nulls and occupied minutes of each platform and day."""
+    m = _measured(spark, root).filter(F.col("platform").isNotNull() & F.col("time").isNotNull())
+    minute = floor_micros(to_micros("time"), US_PER_MINUTE)
+    return m.groupBy("platform", F.col("time").cast("date").alias("day")).agg(
+        F.count_distinct("file_path").alias("files"), F.count(F.lit(1)).alias("samples"),
+        F.count_distinct("time").alias("distinct_times"),
+        F.count(F.when(F.col("flux").isNull(), 1)).alias("null_values"),
+        F.count_distinct(F.when(F.col("flux").isNotNull(), minute)).alias("occupied_minutes"))
 
 
 def duplicate_time_report(spark: SparkSession, root: str) -> DataFrame:
-    m = _measured(spark, root)
-    w_first = F.min_by(F.col("flux").isNull(), "row_no")
-    per_ft = (m.groupBy("file_path", "platform", "time")
-              .agg(F.count(F.lit(1)).alias("n"), w_first.alias("first_null"),
-                   F.count("flux").alias("valid")))
-    shared = (per_ft.select("platform", "time", "file_path").groupBy("platform", "time")
-              .agg(F.count(F.lit(1)).alias("n_files")))
-    joined = per_ft.join(shared, ["platform", "time"])
-    return (joined.groupBy("file_path", "platform")
+    """Per file: repeated times, repeats whose first copy is null, and times other files have too."""
+    m = _measured(spark, root).filter(F.col("platform").isNotNull() & F.col("time").isNotNull())
+    per_time = (m.groupBy("file_path", "platform", "time")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.min_by(F.col("flux").isNull(), "row_no").alias("first_null"),
+                     F.count("flux").alias("valid")))
+    # A window over one platform's time holds one row for each file that has it.
+    files = F.count(F.lit(1)).over(Window.partitionBy("platform", "time"))
+    return (per_time.withColumn("n_files", files).groupBy("file_path", "platform")
             .agg(F.sum("n").cast("long").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_times"),
                  F.count(F.when(F.col("first_null") & (F.col("valid") > 0), 1)).alias("null_first"),
@@ -232,7 +221,7 @@ def gaps_between(occupied: DataFrame, keys: Sequence[str], limit: int = GAP_LIMI
 
 
 def flux_gap_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return gaps_between(occupied_minutes(spark, root), ["platform"])
+    return gaps_between(materialize(occupied_minutes(spark, root)), ["platform"])
 
 
 def skipped_file_report(spark: SparkSession, root: str) -> DataFrame:
@@ -261,12 +250,16 @@ def file_overlap_report(spark: SparkSession, root: str) -> DataFrame:
         return F.sequence(F.col(lo).cast("date"), F.col(hi).cast("date"))
     a_d = a.withColumn("_d", F.explode(days("lo_a", "hi_a")))
     b_d = b.withColumn("_d", F.explode(days("lo_b", "hi_b")))
+    # The pairs are few; only the samples of their files are compared by time.
     pairs = (a_d.join(b_d, ["platform", "_d"])
              .filter((F.col("file_a") < F.col("file_b")) & (F.col("lo_a") <= F.col("hi_b"))
                      & (F.col("lo_b") <= F.col("hi_a")))
              .select("file_a", "file_b", "platform", "lo_a", "hi_a", "lo_b", "hi_b")
              .dropDuplicates(["file_a", "file_b"]))
-    times = samples.select("file_path", "platform", "time").distinct()
+    pairs = materialize(pairs)
+    paired = pairs.select(F.explode(F.array("file_a", "file_b")).alias("file_path")).distinct()
+    times = (samples.select("file_path", "platform", "time").join(paired, "file_path", "left_semi")
+             .distinct())
     ta = times.select(F.col("file_path").alias("file_a"), "platform", "time")
     tb = times.select(F.col("file_path").alias("file_b"), "platform", "time")
     shared = (ta.join(tb, ["platform", "time"]).filter(F.col("file_a") < F.col("file_b"))
