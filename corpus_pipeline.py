@@ -15,8 +15,14 @@ from helioframe.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language: null, empty and letterless texts."""
-    found = language_id.language(F.col("text"), language_id.train(docs))
+    """Drop documents without a language: null, empty and letterless texts.
+
+    If no document names its language there is nothing to learn from, and all texts with letters stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(language_id.has_letters(F.col("text")))
+    found = language_id.language(F.col("text"), model)
     return docs.filter(found["lang_pred"] != language_id.UNKNOWN)
 
 

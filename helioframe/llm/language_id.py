@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from .tasks import record, slices, text_function
 
@@ -185,3 +186,10 @@ def language(text: Column, model: LanguageModel) -> Column:
     def start():
         return lambda texts: [model.predict(text) for text in texts]
     return text_function(start, record(lang_pred="string", score="double"))(text)
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text column holds a letter of any script; false for null."""
+    def start():
+        return lambda texts: [any(map(str.isalpha, text)) for text in texts]
+    return text_function(start, BooleanType())(text)
