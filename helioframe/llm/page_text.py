@@ -3,21 +3,24 @@
 The pages of one host are merged into a tree of presentation styles: a node is the chain of
 elements, with their classes, that leads to a block of text. A node whose text differs from page to
 page carries content; one that shows the same few texts everywhere is part of the site's frame.
-This importance is the entropy of a node's texts. Elements that say what they are - a menu, a form,
-an article - need no comparison: their importance starts at nothing or at one half.
+This importance is the entropy of a node's texts. Menus and adverts can differ from page to page too;
+they are known by their names. But a wrapper around the whole page may carry such a name as well, so
+a named branch is removed only if the site's pages have most of their text outside it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from .tasks import record, text_function
 
@@ -44,38 +47,58 @@ NOISE = set("""ad ads advert advertisement adverts aside banner breadcrumb bread
     related search select share sidebar social sponsor sponsored subscribe widget""".split())
 #: Noise unless it belongs to an article, where it holds the title.
 PAGE_HEAD = {"header", "masthead"}
+#: Elements that hold the content, whatever their classes say.
+HOLDERS = {"html", "body", "main", "article"}
 
 HOST_SHARES = 64
 
-BLOCK = ArrayType(record(style="long", main="boolean", content="long"))
+NODES = ArrayType(record(style="long", content="long", inside="long", total="long"))
+PARTS = ArrayType(StructType().add("key", "long").add("nodes", NODES))
 
 
-def _role(tag: str, attributes: str, in_main: bool) -> tuple[str, bool | None]:
-    """An element's style name, and whether it is main content (None: it is noise)."""
+class Branch(NamedTuple):
+    """A branch of the style tree that is named like noise, and the one around it."""
+    style: int
+    outer: Branch | None
+
+
+class Block(NamedTuple):
+    style: int
+    main: bool
+    noise: Branch | None
+    text: str
+
+
+def _names(tag: str, attributes: str) -> list[str]:
     names = [tag]
     for value in ATTRIBUTE.findall(attributes):
         names += WORD.findall("".join(value).lower())
-    if NOISE.intersection(names) or not in_main and PAGE_HEAD.intersection(names):
-        return "", None
-    return ".".join(names), in_main or not MAIN.isdisjoint(names)
+    return names
 
 
-def text_blocks(page: str) -> list[tuple[int, bool, str]]:
-    """``(style, main, text)`` of the blocks of a page that aren't marked as noise."""
-    blocks: list[tuple[int, bool, str]] = []
-    stack: list[tuple[str, int, bool | None]] = [("", 0, False)]
+def _branches(noise: Branch | None) -> Iterator[int]:
+    """Styles of the branches named like noise around a block, from the inside."""
+    while noise:
+        yield noise.style
+        noise = noise.outer
+
+
+def page_blocks(page: str) -> list[Block]:
+    """All blocks of text of a page."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, int, bool, Branch | None]] = [("", 0, False, None)]
     parts: list[str] = []
 
     def end_block() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append((stack[-1][1], bool(stack[-1][2]), text))
+                blocks.append(Block(*stack[-1][1:], text))
             parts.clear()
 
     at = 0
     while found := TOKEN.search(page, at):
-        if stack[-1][2] is not None and found.start() > at:
+        if found.start() > at:
             parts.append(page[at:found.start()])
         at = found.end()
         if found[2] is None:
@@ -86,6 +109,8 @@ def text_blocks(page: str) -> list[tuple[int, bool, str]]:
         if found[1]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
+                if stack[depth - 1][3] is not stack[-1][3]:
+                    end_block()
                 del stack[depth:]
             continue
         if tag in RAW:
@@ -100,49 +125,88 @@ def text_blocks(page: str) -> list[tuple[int, bool, str]]:
                     break
                 if stack[k][0] not in INLINE and stack[k][0] not in CLOSED_BY:
                     break
-        _, style, main = stack[-1]
-        if main is not None and tag not in INLINE:
-            name, main = _role(tag, found[3], main)
-            style = xxhash.xxh64_intdigest(f"{style}/{name}") >> 1
-        elif main is not None and found[3] and _role(tag, found[3], main)[1] is None:
-            main = None
-        stack.append((tag, style, main))
-    if stack[-1][2] is not None:
-        parts.append(page[at:])
+        _, style, main, noise = stack[-1]
+        if tag not in INLINE or found[3]:
+            names = _names(tag, found[3])
+            named = bool(NOISE.intersection(names) or not main and PAGE_HEAD.intersection(names))
+            if named and tag in INLINE:
+                end_block()
+            if named or tag not in INLINE:
+                style = xxhash.xxh64_intdigest(f"{style}/{'.'.join(names)}") >> 1
+                # A comment can be an article too, but one named so in a branch of comments.
+                marks = names if not named else [] if noise else [tag]
+                main = main or not MAIN.isdisjoint(marks)
+            if named and tag not in HOLDERS:
+                noise = Branch(~style, noise)  # apart from the style of the text directly in it
+        stack.append((tag, style, main, noise))
+    parts.append(page[at:])
     end_block()
     return blocks
 
 
-def _styles(page: Column) -> Column:
-    def start():
-        return lambda pages: [[(style, main, xxhash.xxh64_intdigest(text) >> 1)
-                               for style, main, text in text_blocks(page)] for page in pages]
-    return text_function(start, BLOCK)(page)
+def text_blocks(page: str) -> list[tuple[int, bool, str]]:
+    """``(style, main, text)`` of the blocks of a page outside all branches named like noise."""
+    return [(b.style, b.main, b.text) for b in page_blocks(page) if not b.noise]
+
+
+def page_parts(page: str) -> list[tuple[int, list[tuple]]]:
+    """What a page adds to its site's style tree: ``(key, nodes)`` of its main part and of the rest.
+
+    Copies have equal keys, also copies of an article in another frame. A node is the style and hash
+    of a block, or a branch named like noise with the length of text inside it and on the page; on
+    pages with a marked main part, only the text of that part is measured.
+    """
+    blocks = page_blocks(page)
+    marked = any(b.main for b in blocks)
+    inside: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        size = len(block.text) if block.main or not marked else 0
+        total += size
+        for branch in _branches(block.noise):
+            inside[branch] += size
+    nodes = [(b.style, xxhash.xxh64_intdigest(b.text) >> 1, 0, 0) for b in blocks]
+    main = [node for node, b in zip(nodes, blocks) if b.main]
+    rest = [node for node, b in zip(nodes, blocks) if not b.main]
+    rest += [(branch, None, size, total) for branch, size in inside.items()]
+    return [(xxhash.xxh64_intdigest(str(whole)) >> 1, part)
+            for whole, part in ((main, main), ([nodes, rest], rest)) if part]
 
 
 def style_importance(pages: DataFrame, host: Column, html_col: str = "html") -> DataFrame:
     """``(host, style, importance)``, from 0 to 1, of every node of the hosts' style trees.
 
     The importance is the entropy of the node's texts over its occurrences, relative to the largest
-    possible; a node that occurs once has 1. Nodes in a marked main part have one half at least.
+    possible; a node that occurs once has 1. That of a branch named like noise is the square of its
+    share of the pages' text.
     """
-    blocks = (pages.select(host.alias("host"), F.explode(_styles(F.col(html_col))).alias("block"))
-              .groupBy("host", "block.style", "block.main", "block.content")
-              .agg(F.count("*").alias("n")))
-    nodes = blocks.groupBy("host", "style", "main").agg(
-        F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
-    entropy = F.when(F.col("total") == 1, 1.0).otherwise(
-        1 - F.col("repeated") / (F.col("total") * F.log("total")))
-    return nodes.select("host", "style", F.when(F.col("main"), 0.5 + entropy / 2)
-                        .otherwise(entropy).alias("importance"))
+    def start():
+        return lambda texts: [[{"key": key, "nodes": nodes} for key, nodes in page_parts(page)]
+                              for page in texts]
+
+    parts = (pages.select(host.alias("host"),
+                          F.explode(text_function(start, PARTS)(F.col(html_col))).alias("part"))
+             .select("host", "part.nodes"))
+    texts = (parts.select("host", F.explode("nodes").alias("node"))
+             .groupBy("host", "node.style", "node.content")
+             .agg(F.count("node.content").alias("n"), F.sum("node.inside").alias("inside"),
+                  F.sum("node.total").alias("total")))
+    nodes = texts.groupBy("host", "style").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("n") > 0, F.col("n") * F.log("n"))).alias("repeated"),
+        F.sum("inside").alias("inside"), F.sum("total").alias("total"))
+    entropy = F.when(F.col("n") == 1, 1.0).otherwise(
+        1 - F.col("repeated") / (F.col("n") * F.log("n")))
+    share = F.col("inside") / F.col("total")
+    return nodes.select("host", "style", F.when(F.col("n") > 0, entropy)
+                        .otherwise(share * share).alias("importance"))
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
               least_importance: float = 0.3) -> DataFrame:
     """``pages`` with a column ``text``: the main text of the page.
 
-    Blocks below ``least_importance`` are removed, and so is what lies outside the marked main part
-    of a page that has one. Character references are decoded, white space within a block becomes
+    Blocks and branches below ``least_importance`` are removed, and so is what lies outside the marked
+    main part of a page that has one. Character references are decoded, white space within a block becomes
     one space, and blocks are joined by one. The text is empty for null and empty pages and pages
     without main text. Pages with a null URL form one site. An earlier column ``text`` is replaced.
     """
@@ -157,11 +221,12 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
         for htmls, removed in batches:
             texts = []
             for page, styles in zip(htmls, removed):
-                blocks = text_blocks(page.as_py() or "")
-                if any(main for _, main, _ in blocks):
-                    blocks = [block for block in blocks if block[1]]
                 low_styles = set(styles.as_py() or ())
-                texts.append(" ".join(text for style, _, text in blocks if style not in low_styles))
+                blocks = [block for block in page_blocks(page.as_py() or "")
+                          if low_styles.isdisjoint(_branches(block.noise))]
+                main = [block for block in blocks if block.main]
+                kept = main or [block for block in blocks if block.style not in low_styles]
+                texts.append(" ".join(block.text for block in kept))
             yield pa.array(texts, pa.string())
 
     # The pages of a large host are split over shares, each of which gets the host's styles.

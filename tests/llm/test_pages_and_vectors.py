@@ -43,6 +43,24 @@ def test_copies_of_an_article_keep_their_text(spark):
     assert {r.text for r in page_text.main_text(pages).collect()} == {"Title Same text everywhere"}
 
 
+def page_texts(spark, htmls):
+    """Texts of pages of one site, in order."""
+    pages = spark.createDataFrame([(k, "http://a.example/", html) for k, html in enumerate(htmls)],
+                                  "page_id long, url string, html string")
+    return [r.text for r in page_text.main_text(pages).orderBy("page_id").collect()]
+
+
+def test_names_of_wrappers_do_not_remove_the_page(spark):
+    story = "It was told at length, and in many more words than any menu has, on page {}"
+    for page in ("<body class='no-sidebar'><nav>Menu {}</nav><p>STORY</p></body>",
+                 "<nav>Menu {}</nav><div id='page' class='has-sidebar'><article>STORY</article></div>",
+                 "<h1></h1><div class='has-sidebar'><p>STORY</p><div class='sidebar'>Links {}</div></div>",
+                 "<article class='post comments-open'>STORY<div class='share'>Send {}</div></article>",
+                 "<p>STORY</p><div class='comments'><article class='comment'>Nice {}</article></div>"):
+        htmls = [page.replace("STORY", story).replace("{}", str(k)) for k in range(3)]
+        assert page_texts(spark, htmls) == [story.format(k) for k in range(3)]
+
+
 def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
