@@ -178,7 +178,7 @@ def style_importance(pages: DataFrame, host: Column, html_col: str = "html") ->
 
     The importance is the entropy of the node's texts over its occurrences, relative to the largest
     possible; a node that occurs once has 1. That of a branch named like noise is the square of its
-    share of the pages' text.
+    share of the pages' text. Copies of a page count once.
     """
     def start():
         return lambda texts: [[{"key": key, "nodes": nodes} for key, nodes in page_parts(page)]
@@ -186,7 +186,7 @@ def style_importance(pages: DataFrame, host: Column, html_col: str = "html") ->
 
     parts = (pages.select(host.alias("host"),
                           F.explode(text_function(start, PARTS)(F.col(html_col))).alias("part"))
-             .select("host", "part.nodes"))
+             .groupBy("host", "part.key").agg(F.any_value("part.nodes").alias("nodes")))
     texts = (parts.select("host", F.explode("nodes").alias("node"))
              .groupBy("host", "node.style", "node.content")
              .agg(F.count("node.content").alias("n"), F.sum("node.inside").alias("inside"),

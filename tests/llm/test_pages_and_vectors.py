@@ -61,6 +61,11 @@ def test_names_of_wrappers_do_not_remove_the_page(spark):
         assert page_texts(spark, htmls) == [story.format(k) for k in range(3)]
 
 
+def test_copies_of_a_page_without_marks_keep_their_text(spark):
+    for html, text in (("<div><p>One</p><p>Two</p><p>Three</p></div>", "One Two Three"), ("<p>One</p>", "One")):
+        assert page_texts(spark, [html] * 50) == [text] * 50
+
+
 def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
