@@ -206,7 +206,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     """``pages`` with a column ``text``: the main text of the page.
 
     Blocks and branches below ``least_importance`` are removed, and so is what lies outside the marked
-    main part of a page that has one. Character references are decoded, white space within a block becomes
+    main part of a page that has one. A main part that would lose most of its text stays whole: it is
+    an article that the site shows in several versions. Character references are decoded, white space within a block becomes
     one space, and blocks are joined by one. The text is empty for null and empty pages and pages
     without main text. Pages with a null URL form one site. An earlier column ``text`` is replaced.
     """
@@ -225,7 +226,9 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                 blocks = [block for block in page_blocks(page.as_py() or "")
                           if low_styles.isdisjoint(_branches(block.noise))]
                 main = [block for block in blocks if block.main]
-                kept = main or [block for block in blocks if block.style not in low_styles]
+                kept = [block for block in main or blocks if block.style not in low_styles]
+                if 2 * sum(len(b.text) for b in kept) < sum(len(b.text) for b in main):
+                    kept = main
                 texts.append(" ".join(block.text for block in kept))
             yield pa.array(texts, pa.string())
 

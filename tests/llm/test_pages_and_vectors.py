@@ -66,6 +66,15 @@ def test_copies_of_a_page_without_marks_keep_their_text(spark):
         assert page_texts(spark, [html] * 50) == [text] * 50
 
 
+def test_lines_repeated_inside_articles_are_removed(spark):
+    story = "A story of its own that fills page {} with more words than the line below it"
+    html = "<article><p>STORY</p><p class='hint'>Get our letter every week</p></article>".replace("STORY", story)
+    assert page_texts(spark, [html.format(k) for k in range(10)]) == [story.format(k) for k in range(10)]
+    # Versions of one article that differ in a line remain whole.
+    html = f"<article><h1>Version {{}}</h1><p>{story}</p><p>The end</p></article>".replace("page {}", "a page")
+    assert all(t.endswith("The end") and "A story" in t for t in page_texts(spark, [html.format(k) for k in range(30)]))
+
+
 def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
