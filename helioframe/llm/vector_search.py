@@ -19,6 +19,8 @@ from .tasks import stage
 STEP = 16
 BLOCK_ROWS = 4096
 QUERY_ROWS = 256
+#: Scores below these are exact in floating point, and as sums of 64-bit integers.
+LARGEST_BOUND, LARGEST_SUM = 2.0 ** 52, 2.0 ** 62
 
 
 def tails(columns: np.ndarray) -> np.ndarray:
@@ -47,6 +49,19 @@ def block_top_k(query: np.ndarray, query_tails: np.ndarray, columns: np.ndarray,
     return alive, scores
 
 
+def exact_top_k(query: np.ndarray, columns: np.ndarray, alive: np.ndarray, k: int, reach: float
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``block_top_k``, for scores up to ``reach`` that are too large for bounds in floating point."""
+    kind = np.int64 if reach < LARGEST_SUM else object
+    scores = query.astype(kind) @ columns[:, alive].astype(kind)
+    if len(alive) > k:
+        keep = (scores >= np.sort(scores)[-k]).astype(bool)
+        alive, scores = alive[keep], scores[keep]
+    if kind is object and any(not -2**63 < score < 2**63 for score in scores):
+        raise OverflowError("the score of a nearest vector exceeds 64 bits")
+    return alive, scores.astype(np.int64)
+
+
 def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
     """``(dims, block, blocks, ids, values)``: vectors of equal dimension, about ``rows`` a block."""
     sizes = vectors.groupBy("dims").agg(F.ceil(F.count("*") / rows).alias("blocks"))
@@ -69,13 +84,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     score)``, the id under the name ``id_col``.
 
     Components count as ``floor(scale * x)``. Every row with another id is a candidate; ties go to
-    the smaller id. Rows with a null id, a null or empty vector, or a component that is null, not
-    finite or beyond 2**19 take no part. Vectors are compared with those of the same dimension. Of
+    the smaller id. Rows with a null id, a null or empty vector, or a component that is null or not
+    finite take no part. Components and results beyond 64 bits are an error. Vectors are compared with those of the same dimension. Of
     query rows with equal ids one is searched for; as candidates, repeated rows all count.
     """
     usable = F.expr(f"size({vector_col}) > 0 and forall({vector_col}, x -> x is not null and "
-                    "not isnan(x) and abs(x) < 524288)")
-    whole = F.expr(f"transform({vector_col}, x -> cast(floor({scale} * cast(x as double)) as long))")
+                    "not isnan(x) and abs(x) < double('infinity'))")
+    whole = F.expr(f"transform({vector_col}, x -> if(abs({scale} * cast(x as double)) < 9e18D, "
+                   f"cast(floor({scale} * cast(x as double)) as long), "
+                   "cast(raise_error('a vector component exceeds 64 bits') as long)))")
     numbers = (vectors.filter(F.col(id_col).isNotNull() & usable)
                .select(F.col(id_col).alias("id"), whole.alias("vector"),
                        F.size(vector_col).alias("dims"), is_query.alias("asked")))
@@ -94,10 +111,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
                 query_ids, ids = (x.values.to_numpy() for x in (query_ids, ids))
                 asked, columns = _matrix(queries_), _matrix(values)
                 asked_tails, column_tails = tails(asked), tails(columns)
+                reach = (np.linalg.norm(asked.astype(float), axis=0)
+                         * np.linalg.norm(columns.astype(float), axis=0).max())
                 found = []
                 for q, query_id in enumerate(query_ids):
-                    at, scores = block_top_k(asked[:, q], asked_tails[:, q], columns, column_tails,
-                                             np.flatnonzero(ids != query_id), k)
+                    others = np.flatnonzero(ids != query_id)
+                    if reach[q] < LARGEST_BOUND:
+                        at, scores = block_top_k(asked[:, q], asked_tails[:, q], columns,
+                                                 column_tails, others, k)
+                    else:
+                        at, scores = exact_top_k(asked[:, q], columns, others, k, reach[q])
                     best = np.lexsort((ids[at], -scores))[:k]
                     found.append((np.full(len(best), query_id), ids[at[best]], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from helioframe.llm import page_text, vector_search
@@ -94,3 +95,16 @@ def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch):
         best = sorted((-int(whole[query] @ v), k) for k, v in whole.items() if k != query)[:5]
         assert answers == [(n, k, -score) for n, (score, k) in enumerate(best, 1)]
     assert vector_search.top_k(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_components_take_part(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [2.0 ** 20, 0.0]), (3, [2.0 ** 40, 1.0]), (4, [-2.0 ** 50, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def nearest(query, k):
+        found = vector_search.top_k(vectors, F.col("vec_id") == query, k).orderBy("rank").collect()
+        return [(r.vec_id, r.score) for r in found]
+
+    assert nearest(0, 3) == [(3, 2 ** 56 + 2 ** 17), (2, 2 ** 36), (1, 5 * 2 ** 16)]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        nearest(2, 1)
