@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from .tasks import record, slices, text_function
+from .tasks import record, sample_rows_of, slices, text_function
 
 BUCKETS = 1 << 15
 NGRAMS = 3
@@ -131,11 +131,11 @@ def _document_frequencies(texts: DataFrame, text_col: str) -> np.ndarray:
 
 
 def train(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
-          sample_rows: int = 2000) -> LanguageModel:
+          sample_rows: int = 2000, id_col: str = "doc_id") -> LanguageModel:
     """Learn from the rows of ``docs`` that have a language.
 
     About ``sample_rows`` texts train the weights, equally many of each language as far as there
-    are, chosen by their hash; every row counts for the document frequencies. Without labelled rows
+    are, chosen by the hash of id and text; every row counts for the document frequencies. Without labelled rows
     the model knows no language.
     """
     labelled = docs.filter(F.col(language_col).isNotNull())
@@ -155,11 +155,12 @@ def train(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
                                                     v[1].astype("<f4").tobytes()) for v in vectors]
         return work
 
-    place = F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000)) / 1e6
-    sample = (labelled.filter(place < F.element_at(shares, F.col(language_col)))
+    most = -(-2 * sample_rows // len(languages))
+    sample = (sample_rows_of(labelled, language_col, F.element_at(shares, F.col(language_col)), most,
+                             id_col, text_col)
               .select(language_col, text_function(vectorise, record(at="binary", values="binary"))(
                   text_col).alias("vector"))
-              .filter("vector.at is not null").limit(2 * sample_rows).collect())
+              .filter("vector.at is not null").collect())
     # In a fixed order, whatever the tasks' order.
     sample.sort(key=lambda row: (row[0], row[1]["values"], row[1]["at"]))
     vectors = [(np.frombuffer(v["at"], "<i4"), np.frombuffer(v["values"], "<f4")) for _, v in sample]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
-from .tasks import text_function
+from .tasks import sample_rows_of, text_function
 
 PASSAGE_BYTES = 600
 HIDDEN = 12
@@ -128,10 +128,10 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 40, batch: int
 
 
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality",
-          sample_rows: int = 4000, sample_passages: int = 200) -> PassageModel:
+          sample_rows: int = 4000, sample_passages: int = 200, id_col: str = "doc_id") -> PassageModel:
     """Learn from rows of ``docs`` whose label is 0 or 1.
 
-    About ``sample_rows`` of them, chosen by the hash of their text, are used, and at most
+    About ``sample_rows`` of them, chosen by the hash of id and text, are used, and at most
     ``sample_passages`` passages spread evenly over each; other rows and passages don't train.
     Without labels every score is about one half.
     """
@@ -144,11 +144,10 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality",
             return [bag[::-(-len(bag) // sample_passages)].tolist() for bag in bags]
         return work
 
-    place = F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000)) / 1e6
-    rows = (labelled.filter(place < share)
+    rows = (sample_rows_of(labelled, label_col, F.lit(share), 2 * sample_rows, id_col, text_col)
             .select(F.col(label_col).cast("int"),
                     text_function(describe, ArrayType(ArrayType(FloatType())))(text_col))
-            .limit(2 * sample_rows).collect())
+            .collect())
     rows.sort()  # in a fixed order, whatever the tasks' order
     return fit([np.array(bag, np.float32) for _, bag in rows],
                np.array([label for label, _ in rows], np.float64))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -31,6 +31,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_rows_of(rows: DataFrame, label_col: str, share: Column, most: int, id_col: str,
+                   text_col: str) -> DataFrame:
+    """About ``share`` of the rows of each label, and at most ``most``, by the hash of id and text.
+
+    Copies of a text under different ids are chosen independently of each other.
+    """
+    place = F.xxhash64(id_col, text_col, F.lit("sample"))
+    first = Window.partitionBy(label_col).orderBy("place in sample")
+    chosen = (rows.select(label_col, text_col, place.alias("place in sample"))
+              .filter(F.pmod("place in sample", F.lit(1_000_000)) / 1e6 < share))
+    return (chosen.withColumn("number in sample", F.row_number().over(first))
+            .filter(F.col("number in sample") <= most).select(label_col, text_col))
+
+
 def text_function(start: Callable[[], Callable[[list[str]], list]], result: DataType,
                   slice_chars: int = 2_000_000):
     """An Arrow function of a text column.

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from helioframe.llm import (byte_bpe, language_id, packing, passage_quality, pii, repetition, simhash,
                             token_rollup)
+from helioframe.llm.tasks import sample_rows_of
 
 DOCS = "doc_id long, text string, fingerprint string, piece int, all_spans string"
 
@@ -265,6 +266,16 @@ def test_language_of_held_out_texts(spark):
     assert language_id.train(docs.limit(0)).predict("abc") == ("und", 0.0)
 
 
+def test_samples_take_copies_one_by_one(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "'a copied text' as text", "if(id % 100 = 0, 'b', 'a') as lang")
+    sizes = {}
+    for share, most in ((0.1, 10_000), (1.0, 150)):
+        sample = sample_rows_of(rows, "lang", F.lit(share), most, "doc_id", "text")
+        sizes[most] = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert 1700 < sizes[10_000]["a"] < 2300 and 5 < sizes[10_000]["b"] < 40
+    assert sizes[150] == {"a": 150, "b": 150}
+
+
 def test_gradient_of_the_passage_model():
     rng = np.random.default_rng(1)
     bags = [rng.normal(size=(n, passage_quality.FEATURES)) for n in (1, 3, 2)]
