@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from .tasks import sample_rows_of, text_function
 
@@ -128,28 +128,25 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 40, batch: int
 
 
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality",
-          sample_rows: int = 4000, sample_passages: int = 200, id_col: str = "doc_id") -> PassageModel:
+          sample_rows: int = 4000, id_col: str = "doc_id") -> PassageModel:
     """Learn from rows of ``docs`` whose label is 0 or 1.
 
-    About ``sample_rows`` of them, chosen by the hash of id and text, are used, and at most
-    ``sample_passages`` passages spread evenly over each; other rows and passages don't train.
+    About ``sample_rows`` of them, chosen by the hash of id and text, are used with all their
+    passages; other rows don't train.
     Without labels every score is about one half.
     """
     labelled = docs.filter(F.col(label_col).isin(0, 1))
     share = min(1.0, sample_rows / max(labelled.count(), 1))
 
     def describe():
-        def work(texts: list[str]) -> list:
-            bags = map(passages, texts)
-            return [bag[::-(-len(bag) // sample_passages)].tolist() for bag in bags]
-        return work
+        return lambda texts: [passages(text).astype("<f4").tobytes() for text in texts]
 
     rows = (sample_rows_of(labelled, label_col, F.lit(share), 2 * sample_rows, id_col, text_col)
             .select(F.col(label_col).cast("int"),
-                    text_function(describe, ArrayType(ArrayType(FloatType())))(text_col))
+                    text_function(describe, BinaryType())(text_col))
             .collect())
     rows.sort()  # in a fixed order, whatever the tasks' order
-    return fit([np.array(bag, np.float32) for _, bag in rows],
+    return fit([np.frombuffer(bag, "<f4").reshape(-1, FEATURES) for _, bag in rows],
                np.array([label for label, _ in rows], np.float64))
 
 

@@ -316,6 +316,14 @@ def test_quality_of_held_out_texts(spark):
     assert 0 <= passage_quality.train(docs.limit(0)).scores([passage_quality.passages("a b")])[0] <= 1
 
 
+def test_all_passages_of_long_texts_train(spark, monkeypatch):
+    text = " ".join(f"word{k}" for k in range(40_000))
+    monkeypatch.setattr(passage_quality, "fit", lambda bags, labels: bags)
+    docs = spark.createDataFrame([(1, text, 1)], "doc_id long, text string, quality int")
+    bag, = passage_quality.train(docs)
+    assert len(bag) > 500 and np.array_equal(bag, passage_quality.passages(text))
+
+
 # Packing
 
 def test_packed_pieces_restore_every_document(spark):
