@@ -13,4 +13,7 @@ tables ``documents``, ``pages`` and ``embeddings`` below a root folder.
 * ``repetition`` - repeated passages inside a text, by suffix array
 * ``vector_search`` - exact inner-product top-k by columnar branch and bound
 * ``packing`` - packing token sequences by best-two-fit
+* ``vector_codes`` - short codes for vectors by Lloyd's algorithm on the entries that moved
+* ``text_index`` - exact duplicates by an extendible-hash index
+* ``lexical_search`` - ranked word search by impact-sorted lists
 """

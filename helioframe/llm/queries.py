@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.workspace import run_folder
 from ..sources.tables import table_path
-from . import (byte_bpe, language_id, packing, page_text, passage_quality, pii, repetition, simhash,
-               token_rollup, vector_search)
+from . import (byte_bpe, language_id, lexical_search, packing, page_text, passage_quality, pii,
+               repetition, simhash, text_index, token_rollup, vector_codes, vector_search)
+from .tasks import stage
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,3 +108,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048."""
     return packing.pack_documents(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label, and a digest of the codebooks."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    found, books = vector_codes.compress(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    # Of a written table the size is known, so a small one is sent to all tasks and the rows stay put.
+    totals = stage(found.groupBy(F.col("label").alias("of_label"))
+                   .agg(F.sum("error").alias("label_error")), "label-errors")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return (found.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", code.alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of every document, and whether the document is the one to keep."""
+    return text_index.duplicate_groups(_table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.top_documents(_table(spark, root, "documents"),
+                                        _table(spark, root, "benchmark"))
