@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +157,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 yield from zip(*(column.to_pylist() for column in batch.columns))
 
         found = chain_heaps(rows())
-        while part := [row for row, _ in zip(found, range(10_000))]:
+        while part := list(islice(found, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*part), kinds)],
                                              names=["heap", "keep_heap", "keep_id", "group_size"])
 

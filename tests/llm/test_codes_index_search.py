@@ -117,7 +117,15 @@ def test_one_of_repeated_rows_and_null_ids_is_kept(spark):
     assert text_index.duplicate_groups(docs.filter("false")).count() == 0
 
 
-def test_texts_with_equal_keys_are_chained(spark, monkeypatch):
+def test_large_buckets_lose_no_text(spark):
+    docs = spark.range(45_000).selectExpr("id doc_id", "cast(id % 30000 as string) text").repartition(1)
+    found = text_index.duplicate_groups(docs)
+    assert found.count() == 45_000
+    assert found.filter("kept").count() == 30_000
+    assert found.filter("keep_id = doc_id % 30000").count() == 45_000
+
+
+def test_texts_with_equal_keys_are_chained():
     pack = text_index.zstandard.ZstdCompressor().compress
     heaps = [(1, pack(b"a"), 10, 4, 2), (1, pack(b"b"), 11, 3, 1), (1, pack(b"a"), 12, 1, 5),
              (2, pack(b"a"), 13, 9, 1)]
