@@ -76,6 +76,42 @@ def test_lines_repeated_inside_articles_are_removed(spark):
     assert all(t.endswith("The end") and "A story" in t for t in page_texts(spark, [html.format(k) for k in range(30)]))
 
 
+RECIPE = "First take {} spoons of the flour from shelf {} and stir it well for a while, as told on page {}."
+
+
+@pytest.mark.parametrize("part,text", [
+    ("<svg class='i'/><p>After the icon.</p>", "After the icon."),
+    ("<h2>Ingredients</h2><p>Flour {}.</p><h2>Method</h2>", "Ingredients Flour {}. Method"),
+    ("<div><h2>Ingredients</h2></div>", "Ingredients"),
+    ("<table><tr><td>Waterproof:</td><td>Yes</td></tr></table>", "Waterproof: Yes"),
+    ("<ul><li>One egg</li><li>Salt</li></ul>", "One egg Salt"),
+    ("<h2 id='related-work'>Related work {}</h2>", "Related work {}"),
+    ("<section id='search'><h2>Search</h2><p>How to look for shop {}.</p></section>",
+     "Search How to look for shop {}."),
+    ("<p>price <span class='share-price'>{}</span> dollars</p>", "price {} dollars")])
+def test_parts_of_articles_stay(spark, part, text):
+    html = f"<nav>Menu</nav><article><p>{RECIPE}</p>{part}</article><footer>End</footer>"
+    htmls = [html.replace("{}", str(k)) for k in range(40)]
+    assert page_texts(spark, htmls) == [f"{RECIPE} {text}".replace("{}", str(k)) for k in range(40)]
+
+
+@pytest.mark.parametrize("part", [
+    "<div class='x'><h3>Stay up to date</h3><p>Get our letter every week</p></div>",
+    "<div class='share-buttons'>Send {} on</div>", "<ul class='related-posts'><li>Story {}</li></ul>",
+    "<section id='comments'><h2>Replies</h2><p>Nice, says reader {}</p></section>",
+    "<span class='ad'>Buy {}</span>", "<svg><title>icon</title></svg>"])
+def test_notices_in_articles_go(spark, part):
+    html = f"<article><p>{RECIPE}</p>{part}<p>{RECIPE}</p></article>"
+    htmls = [html.replace("{}", str(k)) for k in range(20)]
+    assert page_texts(spark, htmls) == [f"{RECIPE} {RECIPE}".replace("{}", str(k)) for k in range(20)]
+
+
+def test_styles_too_many_to_send_to_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BROADCAST_BYTES", 0)
+    html = "<div class='top'>Our site</div><div><h2>Facts</h2><p>Story {}</p></div>"
+    assert page_texts(spark, [html.format(k) for k in range(30)]) == [f"Facts Story {k}" for k in range(30)]
+
+
 def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
