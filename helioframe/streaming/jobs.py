@@ -195,6 +195,7 @@ def stream_features_labels(spark: SparkSession, root: str, max_files: int | None
     """Training table kept current while all four raw tables arrive as streams."""
     job = TrainingStream(run_folder(spark, "stream-training"),
                          {name: _schema(spark, root, name) for name in RAW_TABLES})
-    for name in RAW_TABLES:
+    # Samples last: with the listing and events in place, they are worked through once.
+    for name in reversed(RAW_TABLES):
         job.run(spark, name, table_path(root, name), max_files)
     return job.table.read(spark)
