@@ -1,12 +1,14 @@
 """Document quality by attention over passages.
 
-A document is a bag of passages, and only the document is labelled. Every passage is encoded; gated
+A document is a bag of passages, and only the document is labelled. Every passage is encoded, from its
+characters and from its words and pairs of neighbouring words; gated
 attention learns from the labels how much each passage counts; the weighted mean of the encodings
 gives the score. One bad passage in a long text can so decide, and filler around it doesn't dilute it.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +29,20 @@ CLASSES = {
 CLASS_OF = np.zeros(256, np.int64)
 for _number, _bytes in enumerate(CLASSES.values(), 1):
     CLASS_OF[list(_bytes)] = _number
-FEATURES = len(CLASSES) + 5
+SHAPES = len(CLASSES) + 5
+#: Words and pairs of words are counted under so many numbers.
+WORD_BUCKETS = 512
+FEATURES = SHAPES + WORD_BUCKETS
+#: The share of the weights of words that each training step takes away, so only those that help stay.
+DECAY = 0.02
 
 
 def passages(text: str) -> np.ndarray:
     """One row of features for each passage: at most about ``PASSAGE_BYTES`` bytes of whole words.
 
     Shares of byte classes, of distinct words and of words equal to the one before, the mean length
-    of words, the passage's length, and one constant. A text without words is one passage of zeros.
+    of words, the passage's length, and one constant; then how often words and pairs of neighbouring words
+    occur, under ``WORD_BUCKETS`` hash values. A text without words is one passage of zeros.
     """
     raw = text.encode("utf-8")
     words = raw.split()
@@ -52,10 +60,19 @@ def passages(text: str) -> np.ndarray:
     bounds = [*first.tolist(), len(words)]
     distinct = np.array([len(set(words[a:b])) for a, b in zip(bounds, bounds[1:])])
     again = np.fromiter((a == b for a, b in zip(words[1:], words)), np.float64, len(words) - 1)
+    known: dict[bytes, int] = {}
+    for word in set(words):
+        known[word] = zlib.crc32(word.lower())
+    ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    pairs = (ids[:-1] * 1_000_003 + ids[1:]) % 2_147_483_647
+    places = np.concatenate([of_word * WORD_BUCKETS + ids % WORD_BUCKETS,
+                             of_word[1:] * WORD_BUCKETS + pairs % WORD_BUCKETS])
+    counts = np.bincount(places, minlength=len(n) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS).astype(np.float32)
     return np.column_stack([
         shares.reshape(-1, kinds)[:, 1:] / length[:, None], distinct / n,
         np.bincount(of_word[1:], again, len(n)) / n, length / n / 10,
-        np.log1p(length) / 6, np.ones(len(n))]).astype(np.float32)
+        np.log1p(length) / 6, np.ones(len(n)),
+        counts / np.sqrt(n)[:, None]]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -110,6 +127,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 40, batch: int
     random = np.random.default_rng(0)
     shapes = [(FEATURES, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN,), (HIDDEN + 1,)]
     weights = [random.normal(0, 0.4, shape) for shape in shapes]
+    weights[0][SHAPES:] = 0.0
     mean, spread = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
     step = 0
     for _ in range(passes):
@@ -124,6 +142,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 40, batch: int
                 spread[k] += 0.001 * (g ** 2 - spread[k])
                 weights[k] -= rate * mean[k] / (1 - 0.9 ** step) / (
                     np.sqrt(spread[k] / (1 - 0.999 ** step)) + 1e-8)
+            weights[0][SHAPES:] *= 1 - DECAY
     return PassageModel(*weights)
 
 

@@ -7,10 +7,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.workspace import run_folder
 from ..sources.tables import table_path
 from . import (byte_bpe, language_id, lexical_search, packing, page_text, passage_quality, pii,
-               repetition, simhash, text_index, token_rollup, vector_codes, vector_search)
+               repetition, simhash, text_index, vector_codes, vector_search)
 from .tasks import stage
 
 
@@ -42,17 +41,6 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
                         listed("all_spans").alias("spans"))
 
 
-def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from one batch of inserts."""
-    docs = _table(spark, root, "documents")
-    changes = docs.select("source", "lang", F.lit(byte_bpe.MULTILINGUAL_RANKS).alias("tokenizer_version"),
-                          F.lit("insert").alias("action"),
-                          token_rollup.token_count(F.col("text")).alias("n_tokens"))
-    store = run_folder(spark, "token-totals")
-    token_rollup.commit_batch(changes, store, "documents")
-    return token_rollup.totals(spark, store)
-
-
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, root, "documents"), words_each=3, radius=2)

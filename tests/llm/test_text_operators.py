@@ -239,6 +239,17 @@ def test_repeats_equal_counting_all_runs(spark):
         assert tuple(row.r) == pytest.approx(plain_repetition(row.text, 5))
 
 
+def test_repeat_lengths_equal_comparing_all_suffixes():
+    rng = random.Random(7)
+    for _ in range(60):
+        unit = [rng.randrange(rng.choice([1, 2, 6])) for _ in range(rng.randrange(1, 60))]
+        keys = (unit * rng.choice([1, 1, 4]))[:150]
+        n = len(keys)
+        expected = [max([0, *(next(x for x in range(n + 1) if max(i, j) + x == n or keys[i + x] != keys[j + x])
+                              for j in range(n) if j != i)]) for i in range(n)]
+        assert repetition.repeat_lengths(np.array(keys)).tolist() == expected
+
+
 def test_verdict(spark):
     distinct = " ".join(f"w{i}" for i in range(300))
     texts = [distinct, "a few words", "same words again " * 50, distinct + " " + distinct, None]
@@ -361,3 +372,25 @@ def test_two_documents_replace_the_smallest():
     counts = np.zeros(11, int)
     counts[[6, 3, 2]] = [1, 1, 2]
     assert sorted(packing._fill(counts, 10)) == [2, 2, 6]
+
+
+def test_quality_hears_the_order_of_words(spark):
+    """Good texts follow a made-up grammar; bad ones hold the same words in any order."""
+    rng = random.Random(11)
+    words = [f"{a}{b}" for a in ("ka", "mi", "tor", "le", "su") for b in ("ra", "nd", "vo", "pe", "x")]
+    after = {w: rng.sample(words, 2) for w in words}
+
+    def told():
+        text = [rng.choice(words)]
+        while len(text) < 90:
+            text.append(rng.choice(after[text[-1]]))
+        return text
+
+    rows = []
+    for k in range(0, 900, 2):
+        text = told()
+        rows += [(k, " ".join(text), 1), (k + 1, " ".join(rng.sample(text, len(text))), 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = passage_quality.train(docs.filter("doc_id < 700"), sample_rows=1000)
+    found = dict(docs.filter("doc_id >= 700").select("doc_id", passage_quality.quality(F.col("text"), model)).collect())
+    assert np.mean([found[k] > found[k + 1] for k in range(700, 900, 2)]) > 0.95
