@@ -5,7 +5,8 @@ also finds what only looks like them: obfuscated addresses, local phone numbers,
 Three labelers vote on each of these candidates - its format, lists of known prefixes and domains,
 and the words before it - or abstain. Expectation maximisation estimates how reliable their votes
 are and so how likely each candidate is personal; a logistic regression on the candidates' features
-learns from that, and adds likely candidates to what the strict rules found.
+learns from that, and adds likely candidates to what the strict rules found. A few examples stand for
+the forms that a corpus may hardly show, and take part in both steps.
 """
 
 from __future__ import annotations
@@ -39,11 +40,25 @@ KNOWN = (r"(?i)@(?:gmail|googlemail|outlook|hotmail|yahoo|icloud|gmx|web|orange|
          r"|^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
          r"|^(?:4[0-9]{3}|5[1-5][0-9]{2}|2[2-7][0-9]{2}|3[47][0-9]{2}|6011|65[0-9]{2})[ -]?[0-9]{4}[ -]?[0-9]{4}")
 NO_ONES = r"^(?:0|10|127|192\.168|169\.254|255)\.[0-9.]+$|^(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
-CUE = (r"(?i)(?:e-?mail|contact|kontakt|contacto|reach|write to|phone|t[eé]l|call|mobile|handy|fax"
-       r"|card|visa|mastercard|karte|carte|tarjeta|ip|address)[^A-Za-z0-9]{0,4}(?:is|at|:)?\W*$")
+CUE = (r"(?i)(?<![a-z])(?:e-?mail|mail|contact|kontakt|contacto|reach|write(?: to)?|(?:tele)?phone"
+       r"|t[eé]l(?:[eé]fono?|[eé]phone)?|call|mobile|handy|fax|card|visa|mastercard|karte|carte|tarjeta|ip|address)"
+       r"(?: me| us)?[^A-Za-z0-9]{0,4}(?:is|at|on|:)?[^A-Za-z0-9]*$")
 OTHER_CUE = (r"(?i)(?:isbn|issn|doi|version|release|section|figure|order|invoice|part|serial|token"
              r"|number of|id|no)[^A-Za-z0-9]{0,4}$")
 
+#: Candidates in context, all made up, and whether they are personal.
+EXAMPLES = (
+    ("write to jo (at) example (dot) com", True), ("jane.doe [at] mail [dot] example.org", True),
+    ("see kim{at}example.net", True), ("contact me: lee (at) example (dot) org", True),
+    ("phone: (020) 7946 0958", True), ("call 01632 960 983", True), ("Telefon: 030 23125 042", True),
+    ("t\u00e9l: 01 99 00 12 34", True), ("call us on 555-0142-77", True),
+    ("order 1234 5678 9012 3456", False), ("ISBN 978 3 16 148410 0", False), ("part 555-0142-77", False),
+    ("a total of 12 500 000", False), ("pages 1204-1377", False), ("about 3.14159265358", False),
+    ("in 1999 2004 2011", False), ("and 4929123456789013", False), ("the 020 7946 0958", False),
+    ("card 4929 1234 5678 9013", False), ("since 2021-03-04 12", False), ("id 79460958", False))
+#: The examples' weight, as a share of that of all candidates.
+EXAMPLES_SHARE = 0.5
+
 CONTEXT_CHARS = 40
 BLOCK_PIECES = 512
 MARK = "\u0001"
@@ -155,7 +170,8 @@ def features(span: Column) -> list[Column]:
     return [F.lit(1), _flag(_is_strict(value)), _flag(value.rlike(OBFUSCATED)),
             _flag(value.startswith("+")), _flag(F.length(digits).between(9, 12)),
             _flag(F.length(digits) > 15), _flag(value.rlike(KNOWN)), _flag(value.rlike(NO_ONES)),
-            _flag(before.rlike(CUE)), _flag(before.rlike(OTHER_CUE))]
+            _flag(before.rlike(CUE)), _flag(before.rlike(OTHER_CUE)),
+            _flag(before.rlike(CUE) & F.length(digits).between(7, 12) & ~value.rlike("@"))]
 
 
 def _sigmoid(x: Column) -> Column:
@@ -219,28 +235,45 @@ def _regress(rows: Column, width: int, steps: int, rate: float = 2.0, penalty: f
 @dataclass
 class SpanModel:
     weights: list[float]
-    threshold: float = 0.9
+    threshold: float = 0.8
 
     def accepts(self, span: Column) -> Column:
         score = sum((F.lit(w) * f for w, f in zip(self.weights, features(span))), F.lit(0.0))
         return _sigmoid(score) >= self.threshold
 
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = 20, steps: int = 150) -> SpanModel:
-    """Learn from all candidates in ``docs``, without labels.
+def train(docs: DataFrame, text_col: str = "text", rounds: int = 20, steps: int = 600) -> SpanModel:
+    """Learn from all candidates in ``docs``, without labels, and from ``EXAMPLES``.
 
     Candidates are counted by their votes and features first, of which there are few combinations
-    whatever the number of documents. Without candidates the model accepts none.
+    whatever the number of documents. Without candidates the examples alone decide.
     """
     span = F.col("span")
     width = len(features(span))
-    counted = (docs.select(F.explode(candidates(F.col(text_col))).alias("span"))
-               .select(F.array(*votes(span)).alias("votes"), F.array(*features(span)).alias("features"))
-               .groupBy("votes", "features").agg(F.count("*").cast("double").alias("n")))
-    rows = F.sort_array(F.collect_list(F.struct("votes", "features", "n"))).alias("rows")
-    likely = counted.agg(rows).select(_estimate(F.col("rows"), 3, rounds).alias("rows"))
-    weights = likely.select(F.when(F.size("rows") > 0, _regress(F.col("rows"), width, steps))).first()[0]
-    return SpanModel(weights or [-10.0] + [0.0] * (width - 1))
+
+    def described(texts: DataFrame, *others: str) -> DataFrame:
+        return (texts.select(F.explode(candidates(F.col("text"))).alias("span"), *others)
+                .select(F.array(*votes(span)).alias("votes"), F.array(*features(span)).alias("features"), *others))
+
+    def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.agg(F.sort_array(F.collect_list(F.struct("votes", "features", *columns))).alias("rows"))
+
+    counted = (described(docs.select(F.col(text_col).alias("text"))).groupBy("votes", "features")
+               .agg(F.count("*").cast("double").alias("n")))
+    examples = described(docs.sparkSession.createDataFrame(EXAMPLES, "text string, personal boolean"), "personal")
+    known = gathered(examples.withColumn("p", F.when(F.col("personal"), 1.0).otherwise(0.0)), "p")
+    both = gathered(counted, "n").join(known.withColumnRenamed("rows", "known"), F.lit(True))
+    total = F.greatest(_sum(F.col("rows"), lambda row: row["n"]), F.lit(1.0))
+    share = total * EXAMPLES_SHARE / F.size("known")
+    rows = F.concat("rows", F.transform("known", lambda row: F.struct(
+        row["votes"].alias("votes"), row["features"].alias("features"), F.lit(1.0).alias("n"))))
+    likely = both.select(_estimate(rows, 3, rounds).alias("likely"), F.size("rows").alias("seen"), "known",
+                         share.alias("share"))
+    # What the examples show is certain; for the rest, the labelers' estimate counts.
+    lessons = F.concat(F.slice("likely", F.lit(1), F.col("seen")), F.transform("known", lambda row: F.struct(
+        row["votes"].alias("votes"), row["features"].alias("features"), F.col("share").alias("n"),
+        row["p"].alias("p"))))
+    return SpanModel(likely.select(lessons.alias("rows")).select(_regress(F.col("rows"), width, steps)).first()[0])
 
 
 def personal_spans(text: Column, model: SpanModel) -> tuple[Column, Column]:

@@ -86,6 +86,20 @@ def test_span_model_without_candidates_accepts_none(spark):
     assert pii.train(table(spark, ["x"]).limit(0)).weights == model.weights
 
 
+def test_model_finds_what_strict_rules_miss(spark):
+    """Trained on texts without such forms; addresses and numbers are made up."""
+    rng = random.Random(6)
+    usual = [f"see a{k}@mail.example.com or {rng.randrange(10**15, 10**16)} and more" for k in range(300)]
+    model = pii.train(table(spark, usual))
+    there = ["contact me: jo (at) example (dot) com", "phone: (020) 7946 0958", "Please call 01632 960123 today",
+             "ann.lee [at] example.org wrote", "Telefon: 0228 555 0199"]
+    absent = ["order 7946 0958 123", "it took 12 000 000 years", "ISBN 978-0-00-000000-2", "room 1204-1377",
+              "look at (dot) com", "and 1234567890123456 too", "", "in 1914 1918 and 1939"]
+    found = pii.with_personal_data(table(spark, there + absent).select("doc_id", "text"), model).orderBy("doc_id")
+    assert [len(r.all_spans) for r in found.collect()] == [1] * len(there) + [0] * len(absent)
+    assert all(not r.strict_spans for r in found.collect())
+
+
 def test_personal_data_runs_without_python_functions(spark, span_model):
     plan = pii.with_personal_data(table(spark, ["x"]), span_model)._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
