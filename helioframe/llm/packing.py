@@ -25,8 +25,8 @@ from .tasks import record, slices, stage
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 
-PIECES = record(piece="integer", start="long", length="long", ids_crc32="long", task="integer",
-                nth="long")
+PIECES = record(piece="integer", start="long", length="long", ids_crc32="long",
+                **{"task of piece": "integer", "nth of piece": "long"})
 
 
 @dataclass
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, text_col: str, capacity: int, vocabulary: str
     """``docs`` without its text, one row for each piece of its token ids.
 
     A document's ids are those of its text and an end id; more than ``capacity`` of them are cut so
-    that all pieces but the first are full. ``nth`` numbers the pieces of equal length in a task.
+    that all pieces but the first are full. The last column numbers the pieces of equal length in a task.
     """
     kept = [c for c in docs.columns if c != text_col]
     fields = docs.select(*[f"`{c}`" for c in kept]).schema
@@ -141,14 +141,14 @@ def pack_documents(docs: DataFrame, text_col: str = "text", capacity: int = 2048
     ``sequence_id`` and ``offset``, its place. Columns of ``docs`` with these names are replaced.
     A null text is an empty one, which is the end id alone. No documents give no rows.
     """
-    own = {"piece", "start", "length", "ids_crc32", "task", "nth", "before", "sequence_id", "offset"}
+    own = {"piece", "start", "length", "ids_crc32", "sequence_id", "offset"}
     docs = docs.drop(*(own - {text_col}))
     pieces = stage(token_pieces(docs, text_col, capacity, vocabulary), "pieces")
-    each_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(
+    each_task = pieces.groupBy("task of piece", "length").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("task of piece").rowsBetween(
         Window.unboundedPreceding, -1)
-    before = each_task.select("task", "length",
-                              F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = each_task.select("task of piece", "length",
+                              F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("pieces before"))
     # At most ``capacity`` rows, one for each length.
     totals = each_task.groupBy("length").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(capacity + 1, np.int64)
@@ -157,7 +157,8 @@ def pack_documents(docs: DataFrame, text_col: str = "text", capacity: int = 2048
     plan = plan_packing(counts, capacity)
     length, first, sequence, offset = (np.array(x, np.int64) for x in (
         plan.length, plan.first, plan.sequence, plan.offset))
-    placed = pieces.join(before, ["task", "length"]).withColumn("nth", F.expr("nth + before"))
+    placed = pieces.join(before, ["task of piece", "length"])
+    rank = F.col("nth of piece") + F.col("pieces before")
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(of_length: pa.Array, rank: pa.Array) -> pa.Array:
@@ -169,6 +170,6 @@ def pack_documents(docs: DataFrame, text_col: str = "text", capacity: int = 2048
             names=["sequence_id", "offset"])
 
     kept = [f"`{c}`" for c in docs.columns if c != text_col]
-    return (placed.withColumn("place", place("length", "nth"))
-            .select(*kept, "piece", "start", "length", "ids_crc32", "place.sequence_id",
-                    "place.offset"))
+    return (placed.withColumn("place of piece", place("length", rank))
+            .select(*kept, "piece", "start", "length", "ids_crc32", F.col("place of piece")["sequence_id"]
+                    .alias("sequence_id"), F.col("place of piece")["offset"].alias("offset")))

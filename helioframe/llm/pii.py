@@ -296,7 +296,8 @@ def personal_spans(text: Column, model: SpanModel) -> tuple[Column, Column]:
 
 
 def with_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``strict_spans`` and ``all_spans``, each sorted by kind and start."""
+    """``docs`` with ``strict_spans`` and ``all_spans``, each sorted by kind and start. Earlier columns with
+    these names are replaced."""
     strict, added = personal_spans(F.col(text_col), model)
     found = docs.withColumns({"strict_spans": F.array_sort(strict), "added_spans": added})
     free = F.filter("added_spans", lambda a: ~F.exists("strict_spans", lambda s: (

@@ -382,6 +382,13 @@ def test_packed_pieces_restore_every_document(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_keeps_other_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6, 7, 8)],
+                                 "doc_id long, text string, task int, nth int, before int, place int")
+    row = packing.pack_documents(docs).first()
+    assert (row.doc_id, row.task, row.nth, row.before, row.place) == (1, 5, 6, 7, 8) and row.offset == 0
+
+
 def test_two_documents_replace_the_smallest():
     counts = np.zeros(11, int)
     counts[[6, 3, 2]] = [1, 1, 2]
