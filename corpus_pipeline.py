@@ -27,25 +27,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are very short or consist largely of repeats."""
+    """Drop documents that are very short or consist largely of repeats, null and empty texts among them."""
     _, kept = repetition.verdict(F.col("repetition of text"))
     return (docs.withColumn("repetition of text", repetition.repetition(F.col("text")))
             .filter(kept).drop("repetition of text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Null texts and texts without words form one group.
+    """
     return simhash.drop_near_duplicates(docs, words_each=3, radius=2)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind and count the characters again. Null texts stay null, with a null
+    count. No document is dropped."""
     masked = pii.mask_personal_data(docs, pii.train(docs))
     return masked.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2048."""
+    """Pack the documents' tokens into sequences of 2048. A null or empty text is its end token alone."""
     return packing.pack_documents(docs.select("doc_id", "text"))
 
 

@@ -184,10 +184,9 @@ def read_report_files(spark, paths: str | list[str]) -> DataFrame:
     final newline does not start an extra empty line.
     """
     files = (spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    body = F.regexp_replace("value", r"(\r\n|\r|\n)$", "")
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
+             .filter(F.length("value") > 0))
+    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
     lines = files.select("file_path", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("line_no", "line"))
-    nonempty_file = F.length("value") > 0
-    return (lines.join(files.filter(nonempty_file).select("file_path"), "file_path", "left_semi")
-            .select(F.regexp_replace("file_path", "^file:", "").alias("file_path"),
-                    F.col("line_no").cast("long"), "line"))
+    return lines.select(F.regexp_replace("file_path", "^file:", "").alias("file_path"),
+                        F.col("line_no").cast("long"), "line")

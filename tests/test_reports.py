@@ -106,3 +106,11 @@ def test_read_raw_report_files(spark, scratch):
                    ("goes-xrs-report_2015.txt", 2, "15 033 0100 0110 M1.0 G15")]
     events = rep.scan_noaa_reports(lines).collect()
     assert sorted(r["class"] for r in events) == ["M1.0", "X2.0"]
+
+
+def test_only_the_final_line_break_is_dropped(spark, tmp_path):
+    (tmp_path / "a_2015.txt").write_bytes(b"one\r\n\r\n")
+    (tmp_path / "b_2015.txt").write_bytes(b"")
+    (tmp_path / "c_2015.txt").write_bytes(b"\n\ntwo")
+    got = sorted((r["file_path"][-10], r["line_no"], r["line"]) for r in rep.read_report_files(spark, str(tmp_path)).collect())
+    assert got == [("a", 0, "one"), ("a", 1, ""), ("c", 0, ""), ("c", 1, ""), ("c", 2, "two")]
