@@ -255,14 +255,17 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = 20, steps: int
         return (texts.select(F.explode(candidates(F.col("text"))).alias("span"), *others)
                 .select(F.array(*votes(span)).alias("votes"), F.array(*features(span)).alias("features"), *others))
 
-    def gathered(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.agg(F.sort_array(F.collect_list(F.struct("votes", "features", *columns))).alias("rows"))
+    def gathered(condition: str, *columns: str) -> Column:
+        row = F.when(F.expr(condition), F.struct("votes", "features", *columns))
+        return F.sort_array(F.collect_list(row))
 
     counted = (described(docs.select(F.col(text_col).alias("text"))).groupBy("votes", "features")
                .agg(F.count("*").cast("double").alias("n")))
     examples = described(docs.sparkSession.createDataFrame(EXAMPLES, "text string, personal boolean"), "personal")
-    known = gathered(examples.withColumn("p", F.when(F.col("personal"), 1.0).otherwise(0.0)), "p")
-    both = gathered(counted, "n").join(known.withColumnRenamed("rows", "known"), F.lit(True))
+    both = (counted.withColumn("p", F.lit(None).cast("double")).unionByName(
+                examples.select("votes", "features", F.lit(None).cast("double").alias("n"),
+                                F.when(F.col("personal"), 1.0).otherwise(0.0).alias("p")))
+            .agg(gathered("p is null", "n").alias("rows"), gathered("p is not null", "p").alias("known")))
     total = F.greatest(_sum(F.col("rows"), lambda row: row["n"]), F.lit(1.0))
     share = total * EXAMPLES_SHARE / F.size("known")
     rows = F.concat("rows", F.transform("known", lambda row: F.struct(
