@@ -35,14 +35,20 @@ def sample_rows_of(rows: DataFrame, label_col: str, share: Column, most: int, id
                    text_col: str) -> DataFrame:
     """About ``share`` of the rows of each label, and at most ``most``, by the hash of id and text.
 
-    Copies of a text under different ids are chosen independently of each other.
+    Copies of a text under different ids are chosen independently of each other; rows that repeat id and
+    text count once. Only hashes are ranked, and the texts of chosen rows are gathered by their hash.
     """
     place = F.xxhash64(id_col, text_col, F.lit("sample"))
-    first = Window.partitionBy(label_col).orderBy("place in sample")
     chosen = (rows.select(label_col, text_col, place.alias("place in sample"))
               .filter(F.pmod("place in sample", F.lit(1_000_000)) / 1e6 < share))
-    return (chosen.withColumn("number in sample", F.row_number().over(first))
-            .filter(F.col("number in sample") <= most).select(label_col, text_col))
+    first = Window.partitionBy(label_col).orderBy("place in sample")
+    last = (chosen.select(label_col, "place in sample").distinct()
+            .withColumn("number in sample", F.row_number().over(first))
+            .filter(F.col("number in sample") <= most)
+            .groupBy(label_col).agg(F.max("place in sample").alias("last in sample")))
+    return (chosen.join(last, label_col).filter(F.col("place in sample") <= F.col("last in sample"))
+            .groupBy(label_col, "place in sample").agg(F.first(text_col).alias(text_col))
+            .select(label_col, text_col))
 
 
 def text_function(start: Callable[[], Callable[[list[str]], list]], result: DataType,
