@@ -46,7 +46,8 @@ def sample_rows_of(rows: DataFrame, label_col: str, share: Column, most: int, id
             .withColumn("number in sample", F.row_number().over(first))
             .filter(F.col("number in sample") <= most)
             .groupBy(label_col).agg(F.max("place in sample").alias("last in sample")))
-    return (chosen.join(last, label_col).filter(F.col("place in sample") <= F.col("last in sample"))
+    # One row for each label, which callers list anyway; sent along, it leaves the texts where they are.
+    return (chosen.join(F.broadcast(last), label_col).filter(F.col("place in sample") <= F.col("last in sample"))
             .groupBy(label_col, "place in sample").agg(F.first(text_col).alias(text_col))
             .select(label_col, text_col))
 
