@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.agreement import daily_differences
 from ..session import materialize
 from ..sources.sinks import write_parquet
 from .flux import clean_flux_by_platform
@@ -62,17 +63,14 @@ def best_offsets(platforms: list[str], pairs: list[tuple[str, str, int, float]])
 def platform_offsets(series: DataFrame) -> DataFrame:
     """``(platform, group_id, group_size, shared_minutes, offset)`` of each platform in ``series``.
 
-    Minutes are reduced to one row for each pair of platforms before anything leaves the tasks.
+    Only one row for each pair of platforms leaves the tasks, whatever the number of minutes.
     """
     spark = series.sparkSession
-    apart = materialize(pair_differences(series))
-    pairs = apart.groupBy("platform_a", "platform_b").agg(F.count("*"), F.sum("apart")).collect()
-    minutes = (apart.select(F.explode(F.array("platform_a", "platform_b")).alias("platform"), "time").distinct()
-               .groupBy("platform").count().collect())
-    shared = {r["platform"]: r["count"] for r in minutes}
-    platforms = [r["platform"] for r in series.select("platform").distinct().collect()]
-    found = best_offsets(platforms, [tuple(r) for r in pairs])
-    return spark.createDataFrame([(p, group, size, shared.get(p, 0), offset)
+    pairs = (daily_differences(series).groupBy("platform_a", "platform_b")
+             .agg(F.sum("minutes"), F.sum("apart")).collect())
+    shared = {a: minutes for a, b, minutes, _ in pairs if a == b}
+    found = best_offsets(list(shared), [tuple(r) for r in pairs if r[0] != r[1]])
+    return spark.createDataFrame([(p, group, size, shared[p], offset)
                                   for p, (group, size, offset) in found.items()],
                                  "platform string, group_id string, group_size long, shared_minutes long, "
                                  "offset double")
@@ -80,7 +78,7 @@ def platform_offsets(series: DataFrame) -> DataFrame:
 
 def calibrate_platforms(spark: SparkSession, root: str) -> DataFrame:
     """One offset for each platform, by which all agree best on the minutes they share."""
-    return platform_offsets(materialize(_signal(spark, root)))
+    return platform_offsets(_signal(spark, root))
 
 
 def on_common_scale(series: DataFrame) -> DataFrame:

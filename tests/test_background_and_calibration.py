@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from helioframe.functions.time import US_PER_HOUR
+from helioframe.operators.agreement import daily_differences
 from helioframe.operators.history import long_history, quiet_level
 from helioframe.plans import calibration
 
@@ -84,6 +85,18 @@ def test_planted_offsets_are_found(spark):
     assert row["platforms"] == 2 and abs(row["flux_log"] - (np.sin(5) - 6 + 0.1)) < 1e-9
 
 
+def test_shared_minutes_leave_a_day_as_one_row_for_each_pair(spark):
+    """Forty platforms share some 160 minutes; their pairs of values, over 100,000, are never rows."""
+    held = {f"p{k:02d}": (range(k % 3, 200 - k), k / 10) for k in range(40)}
+    found = {(r["platform_a"], r["platform_b"]): r for r in daily_differences(platforms(spark, held)).collect()}
+    assert len(found) == 40 + 40 * 39 // 2
+    for (a, b), r in found.items():
+        both, apart = set(held[a][0]) & set(held[b][0]), held[a][1] - held[b][1]
+        assert r["minutes"] == len(both)
+        assert abs(r["apart"] - apart * len(both)) < 1e-9 and abs(r["apart_max"] - abs(apart)) < 1e-9
+        assert abs(r["apart_abs"] - abs(apart) * len(both)) < 1e-9
+
+
 def test_planted_jumps_are_found(spark):
     day = range(0, 40 * 1440, 60)
     steady = {"a": (day, 0.2), "b": (day, 0.0)}
