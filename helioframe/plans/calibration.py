@@ -24,16 +24,6 @@ def _signal(spark: SparkSession, root: str) -> DataFrame:
     return clean_flux_by_platform(spark, root).filter(F.col("flux_log") > NO_SIGNAL)
 
 
-def pair_differences(series: DataFrame) -> DataFrame:
-    """``(platform_a, platform_b, time, apart)`` for every minute that two platforms share."""
-    held = series.groupBy("time").agg(F.sort_array(F.collect_list(F.struct("platform", "flux_log"))).alias("held"))
-    return (held.filter(F.size("held") > 1).select("time", "held", F.explode("held").alias("a"))
-            .select("time", "a", F.explode("held").alias("b"))
-            .filter("a.platform < b.platform")
-            .select(F.col("a.platform").alias("platform_a"), F.col("b.platform").alias("platform_b"), "time",
-                    (F.col("a.flux_log") - F.col("b.flux_log")).alias("apart")))
-
-
 def best_offsets(platforms: list[str], pairs: list[tuple[str, str, int, float]]) -> dict[str, tuple]:
     """``{platform: (group, size of the group, offset)}`` from ``(a, b, shared minutes, sum of a - b)``.
 
@@ -123,8 +113,8 @@ def calibration_jumps(spark: SparkSession, root: str, penalty: float = 0.05) ->
 def level_jumps(series: DataFrame, penalty: float = 0.05) -> DataFrame:
     """``(platform_a, platform_b, day, level_before, level_after)`` for each change of the mean daily
     difference. A pair has one row for each day, so its days fit one task whatever the cadence."""
-    daily = (pair_differences(series).groupBy("platform_a", "platform_b", F.col("time").cast("date").alias("day"))
-             .agg(F.avg("apart").alias("apart")))
+    daily = daily_differences(series).filter("platform_a < platform_b").select(
+        "platform_a", "platform_b", "day", (F.col("apart") / F.col("minutes")).alias("apart"))
 
     def cut(pdf):
         import pandas as pd
