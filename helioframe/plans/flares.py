@@ -64,20 +64,25 @@ def relabel_missing_flares(spark: SparkSession, root: str) -> DataFrame:
 def epoch_profile(series: DataFrame, catalogue: DataFrame, reach_min: int = 180) -> DataFrame:
     """Mean course of log flux around the events of each class letter, minute by minute.
 
-    The sums of an event's minutes are combined where they are joined, so the result has one row for
-    each letter and minute whatever the number of events.
+    Events meet the series in blocks of minutes, and their minutes are summed where they met. So neither
+    the network nor a broadcast ever carries a row for each event and minute.
     """
     minute = (minute_start("datetime") / F.lit(US_PER_MINUTE)).cast("long")
     letter = class_letter("class")
+    width = F.lit(reach_min + 1)
+    first, last = ((F.floor((minute + F.lit(k)) / width)).cast("long") for k in (-reach_min, reach_min))
     # Events of a minute share its rows, so each series row is met once for each letter and minute.
     events = (catalogue.filter(letter != "other")
-              .groupBy(letter.alias("letter"), minute.alias("event_minute")).agg(F.count("*").alias("n")))
-    around = events.withColumn("minute_offset", F.explode(F.sequence(F.lit(-reach_min), F.lit(reach_min))))
-    rows = series.select((minute_start("time") / F.lit(US_PER_MINUTE)).cast("long").alias("minute"),
-                         "flux_log")
-    met = around.withColumn("minute", F.col("event_minute") + F.col("minute_offset")).join(rows, "minute")
+              .select(letter.alias("letter"), minute.alias("event_minute"), F.explode(F.sequence(first, last)).alias("_block"))
+              .groupBy("letter", "event_minute", "_block").agg(F.count("*").alias("n")))
+    rows = series.select((minute_start("time") / F.lit(US_PER_MINUTE)).cast("long").alias("minute"), "flux_log")
+    blocks = (rows.groupBy(F.floor(F.col("minute") / width).cast("long").alias("_block"))
+              .agg(F.collect_list(F.struct("minute", "flux_log")).alias("rows")))
+    met = (events.join(blocks, "_block").select("letter", "event_minute", "n", F.inline("rows"))
+           .withColumn("minute_offset", F.col("minute") - F.col("event_minute"))
+           .filter(F.abs("minute_offset") <= reach_min))
     one = F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one")
-    return (met.select("letter", F.col("minute_offset").cast("long").alias("minute_offset"), "flux_log", one)
+    return (met.select("letter", "minute_offset", "flux_log", one)
             .groupBy("letter", "minute_offset")
             .agg(F.count("*").alias("events"), F.avg("flux_log").alias("mean_log"),
                  F.stddev_samp("flux_log").alias("std_log")))

@@ -135,3 +135,19 @@ def test_epoch_profile_counts_each_event(spark):
                 assert (row[0]["std_log"] is None) == (len(values) == 1)
                 assert math.isclose(row[0]["std_log"] or 0, spread, abs_tol=1e-9)
     assert {r["letter"] for r in found} == {"C", "X"}
+
+
+def test_profile_makes_no_row_for_each_event_and_minute_before_the_join(spark):
+    """Such rows would be broadcast, as Spark expects as many of them as there are events."""
+    rng = random.Random(6)
+    rows = {m: rng.gauss(-6, 0.3) for m in range(3000) if rng.random() > 0.1}
+    series = spark.createDataFrame([(at(m), v) for m, v in rows.items()], SERIES)
+    events = [rng.randrange(-300, 3300) for _ in range(40)]
+    catalogue = spark.createDataFrame([(at(m), "M1") for m in events], "datetime timestamp_ntz, class string")
+    found = flares.epoch_profile(series, catalogue, reach_min=30)
+    expected = {k: [rows[m + k] for m in events if m + k in rows] for k in range(-30, 31)}
+    got = {r["minute_offset"]: r for r in found.collect()}
+    assert {k: r["events"] for k, r in got.items()} == {k: len(v) for k, v in expected.items() if v}
+    assert all(abs(r["mean_log"] - sum(expected[k]) / len(expected[k])) < 1e-9 for k, r in got.items())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "minute_offset" in plan and "minute_offset" not in plan[plan.index("Join "):]
