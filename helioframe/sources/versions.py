@@ -76,7 +76,8 @@ class VersionedTable:
                 replaced = [r[0] for r in replaced.select(column).distinct().collect()]
             gone = {f"{self.partition_col}={value}" for value in replaced}
             kept = {p: r for p, r in self._partitions(spark)[0].items() if p not in gone}
-        rows.write.partitionBy(self.partition_col).parquet(target)
+        # Else every task writes a file into every partition.
+        rows.hint("rebalance", self.partition_col).write.partitionBy(self.partition_col).parquet(target)
         new = {p.rsplit("/", 1)[1]: run for p in
                self._glob(spark, f"data/{RUN}={run}/{self.partition_col}=*")}
         schema = rows.schema.json()

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from helioframe.plans.incremental import CatalogueTable
 from helioframe.sources.sinks import write_parquet
@@ -60,3 +62,10 @@ def test_overwriting_drops_old_partitions_in_any_session_mode(spark, tmp_path):
     finally:
         spark.conf.unset(key)
     assert [r["value"] for r in spark.read.parquet(str(tmp_path)).collect()] == ["c"]
+
+
+def test_partitions_are_whole_files(spark, scratch):
+    table = VersionedTable(f"{scratch}/{uuid.uuid4().hex}", "day")
+    table.write(spark.range(4000).repartition(16).withColumn("day", F.col("id") % 20))
+    assert table.read(spark).count() == 4000
+    assert len(table.read(spark).inputFiles()) == 20
