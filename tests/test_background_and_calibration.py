@@ -91,7 +91,8 @@ def test_shared_minutes_leave_a_day_as_one_row_for_each_pair(spark):
     found = {(r["platform_a"], r["platform_b"]): r for r in daily_differences(platforms(spark, held)).collect()}
     assert len(found) == 40 + 40 * 39 // 2
     for (a, b), r in found.items():
-        both, apart = set(held[a][0]) & set(held[b][0]), held[a][1] - held[b][1]
+        met = [p for p in held if p != a] if a == b else [b]
+        both, apart = set(held[a][0]) & set().union(*(held[p][0] for p in met)), held[a][1] - held[b][1]
         assert r["minutes"] == len(both)
         assert abs(r["apart"] - apart * len(both)) < 1e-9 and abs(r["apart_max"] - abs(apart)) < 1e-9
         assert abs(r["apart_abs"] - abs(apart) * len(both)) < 1e-9
