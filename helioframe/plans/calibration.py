@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.agreement import daily_differences
-from ..session import materialize
 from ..sources.sinks import write_parquet
 from .flux import clean_flux_by_platform
-from .workspace import run_folder
+from .workspace import run_folder, stored
 
 #: Log flux at or below this holds no signal.
 NO_SIGNAL = -9.9
@@ -74,14 +73,14 @@ def calibrate_platforms(spark: SparkSession, root: str) -> DataFrame:
 def on_common_scale(series: DataFrame) -> DataFrame:
     """``(group_id, time, platforms, flux_log)``: the mean of a group's corrected values per minute."""
     offsets = platform_offsets(series).select("platform", "group_id", "offset")
-    return (series.join(offsets, "platform").groupBy("group_id", "time")
+    return (series.join(F.broadcast(offsets), "platform").groupBy("group_id", "time")
             .agg(F.count("*").alias("platforms"), F.avg(F.col("flux_log") - F.col("offset")).alias("flux_log")))
 
 
 def merge_calibrated_flux(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """All platforms merged on a common scale, written to ``target`` or a new shared folder."""
     target = target or run_folder(spark, "calibrated-flux")
-    write_parquet(on_common_scale(materialize(_signal(spark, root))), target)
+    write_parquet(on_common_scale(stored(_signal(spark, root), "platform-series")), target)
     return spark.read.parquet(target)
 
 
