@@ -1,4 +1,4 @@
-"""Space that intermediate rows take."""
+"""Space that intermediate rows take, and joins that they save."""
 
 import os
 
@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 
 from helioframe.plans.flux import clean_series
 from helioframe.session import materialize
+from helioframe.sources.sensors import with_measure
+
+SAMPLES = "file_path string, row_no long, time timestamp_ntz, platform string, xrsb_flux float, xrsb float, flux float"
+
 
 def _bytes_below(folder: str) -> int:
     folder = folder.removeprefix("file:")
@@ -25,3 +29,11 @@ def test_minutes_of_a_series_take_little_space(spark):
     before = sum(map(_bytes_below, folders))
     assert clean_series(samples, listing, ["platform"]).count() == minutes
     assert sum(map(_bytes_below, folders)) - before < 20 * minutes * len(folders)
+
+
+def test_samples_that_name_their_measure_need_no_listing(spark):
+    rows = [("a.nc", 0, None, "p", 1.0, 2.0, None, "xrsb"), ("b.nc", 0, None, "p", 1.0, None, None, None)]
+    samples = spark.createDataFrame(rows, SAMPLES + ", measure string")
+    nothing = spark.createDataFrame([], "file_path string, variables array<string>")
+    assert [(r["file_path"], r["flux"]) for r in with_measure(samples, nothing).collect()] == [("a.nc", 2.0)]
+    assert with_measure(samples, nothing, how="left").count() == 2
