@@ -1,4 +1,4 @@
-"""Space that intermediate rows take, and joins that they save."""
+"""Space that intermediate rows take, and joins and parsing that they save."""
 
 import os
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from helioframe.plans.flux import clean_series
 from helioframe.session import materialize
+from helioframe.sources.reports import scan_noaa_reports
 from helioframe.sources.sensors import with_measure
 
 SAMPLES = "file_path string, row_no long, time timestamp_ntz, platform string, xrsb_flux float, xrsb float, flux float"
@@ -37,3 +38,12 @@ def test_samples_that_name_their_measure_need_no_listing(spark):
     nothing = spark.createDataFrame([], "file_path string, variables array<string>")
     assert [(r["file_path"], r["flux"]) for r in with_measure(samples, nothing).collect()] == [("a.nc", 2.0)]
     assert with_measure(samples, nothing, how="left").count() == 2
+
+
+def test_filters_on_report_events_do_not_repeat_the_parsing(spark):
+    lines = spark.createDataFrame([("/r/goes-xrs-report_2015.txt", 0, "15 032 0100 0110 X2.0 G15")],
+                                  "file_path string, line_no long, line string").repartition(1)
+    events = scan_noaa_reports(lines)
+    assert [(str(r["datetime"]), r["class"]) for r in events.collect()] == [("2015-02-01 01:10:00", "X2.0")]
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
