@@ -17,7 +17,7 @@ from .catalogue import merge_catalogue, merged_catalogue
 from .flux import clean_series
 from .incremental import FluxTable, TrainingTable, days_of, in_days
 from .training import build_training_table
-from .workspace import run_folder
+from .workspace import run_folder, stored
 
 DEFAULT_DATES = (_dt.date(2022, 1, 1), _dt.date(2022, 7, 1), _dt.date(2023, 7, 1))
 
@@ -86,7 +86,8 @@ def replace_reprocessed_files(spark: SparkSession, root: str) -> DataFrame:
     return the training table."""
     tables = read_inputs(spark, root)
     samples, archive = tables["flux_samples"], tables["archive_files"]
-    versions = materialize(file_versions(samples, archive))
+    # As a file, its size is known, so it is sent to the samples and these stay where they are read.
+    versions = stored(file_versions(samples, archive), "file-versions")
     catalogue = materialize(merged_catalogue(spark, root))
     folder = run_folder(spark, "reprocessed")
     series, table = FluxTable(folder), TrainingTable(folder)
